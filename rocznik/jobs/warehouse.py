@@ -34,6 +34,11 @@ def _dim_area(spark: SparkSession, base: str, backfilled: DataFrame) -> DataFram
     return keys.grow_area_dimension(read_table(spark, base, "stored_area"), read_table(spark, base, "registry"), backfilled)
 
 
+def current_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The current landing resolved, gated, cleaned and pivoted: one row per code and year."""
+    return _batch(spark, base)
+
+
 def _batch(spark: SparkSession, base: str) -> DataFrame:
     catalog, _, backfilled = _backfilled(spark, base)
     return fact_ops.pivot_batch(fact_ops.kept_rows(backfilled, _dim_area(spark, base, backfilled)), catalog)
