@@ -231,3 +231,44 @@ def upsert_change_report(spark: SparkSession, base: str) -> DataFrame:
 def warehouse_tables(spark: SparkSession, base: str) -> DataFrame:
     """The stored fact with the fixed schema (empty when absent)."""
     return stored_warehouse_in(spark, base).fact.select([f.name for f in FACT_SCHEMA.fields])
+
+
+def run_replay_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load every landed run in order on top of the stored tables; returns the last fact."""
+    from rocznik.plans.replay import replay
+    catalog, obs = _tables(spark, base)
+    out_dir = out_dir or new_run_dir(spark, "run_replay_refresh")
+    return replay(spark, obs, catalog, read_table(spark, base, "registry"), stored_warehouse_in(spark, base), out_dir).fact
+
+
+def refresh_restart(spark: SparkSession, base: str, run_dir: str | None = None, stopped_after: str = "dim_area") -> DataFrame:
+    """A full load stopped after ``stopped_after`` and started again in the same folder.
+
+    The second start reuses the steps the first completed and ends with the
+    tables an uninterrupted load gives.
+    """
+    catalog, staged = _staged(spark, base)
+    run_dir = run_dir or new_run_dir(spark, "refresh_restart")
+    registry = read_table(spark, base, "registry")
+    refresh(spark, staged, registry, stored_warehouse_in(spark, base), catalog, run_dir, until=stopped_after)
+    _, staged_again = _staged(spark, base)
+    result = refresh(spark, staged_again, registry, stored_warehouse_in(spark, base), catalog, run_dir)
+    return result.warehouse.fact
+
+
+def warehouse_export(spark: SparkSession, base: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Full load, exported to a database; returns the fact as read back from it.
+
+    Without ``url`` the export goes to an embedded in-memory Derby database,
+    which only this Spark process can see.
+    """
+    import uuid
+
+    from rocznik.sources import jdbc
+    catalog, staged = _staged(spark, base)
+    result = refresh(spark, staged, read_table(spark, base, "registry"), stored_warehouse_in(spark, base), catalog,
+                     new_run_dir(spark, "warehouse_export"))
+    url = url or f"jdbc:derby:memory:rocznik{uuid.uuid4().hex[:12]};create=true"
+    jdbc.export_warehouse(spark, result.warehouse, url, properties)
+    back = jdbc.read_table(spark, url, "fact", properties)
+    return back.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])

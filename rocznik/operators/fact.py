@@ -18,20 +18,20 @@ from rocznik.tables import FACT_KEYS, FACT_SCHEMA, Catalog
 
 def gate_flags(backfilled: DataFrame, dim_area: DataFrame) -> DataFrame:
     """Every staged row with ``kept``: its code is non-empty and in the area dimension."""
-    areas = dim_area.select("area_code").distinct().withColumn("_known", F.lit(True))
+    areas = dim_area.select("area_code").withColumn("_known", F.lit(True))
     joined = lookup_join(backfilled, areas, ["area_code"], "left")
     return joined.withColumn("kept", code_present() & F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
 
 def kept_rows(backfilled: DataFrame, dim_area: DataFrame) -> DataFrame:
-    """Staged rows that reach the pivot."""
-    areas = dim_area.select("area_code").distinct()
+    """Staged rows that reach the pivot; the area dimension holds each code once."""
+    areas = dim_area.select("area_code")
     return lookup_join(backfilled.where(code_present()), areas, ["area_code"], "left_semi")
 
 
 def dropped_rows(backfilled: DataFrame, dim_area: DataFrame) -> DataFrame:
     """Staged rows that never reach the fact, with 'unmapped' or 'unregistered'."""
-    areas = dim_area.select("area_code").distinct()
+    areas = dim_area.select("area_code")
     unmapped = backfilled.where(~code_present()).withColumn("reason", F.lit("unmapped"))
     unregistered = lookup_join(backfilled.where(code_present()), areas, ["area_code"], "left_anti").withColumn(
         "reason", F.lit("unregistered")
@@ -44,11 +44,12 @@ def cleaned_measure(catalog: Catalog, source: str):
     return clean_count(F.col("value")) if m.is_count else clean_decimal(F.col("value"), 38, 2)
 
 
-def pivot_batch(kept: DataFrame, catalog: Catalog) -> DataFrame:
+def pivot_batch(kept: DataFrame, catalog: Catalog, by: list[str] | None = None) -> DataFrame:
     """Long to wide: one row per (area_code, year), each measure the maximum cleaned value.
 
     A measure with no readable row is NULL.  Casting to the fact column type
-    is ANSI, so a count too large for its column fails the load.
+    is ANSI, so a count too large for its column fails the load.  ``by``
+    adds leading grouping columns, such as the run of each row.
     """
     by_column = {m.fact_column: m for m in catalog.measures}
     aggs = []
@@ -59,7 +60,7 @@ def pivot_batch(kept: DataFrame, catalog: Catalog) -> DataFrame:
             continue
         cleaned = clean_count(F.col("value")) if m.is_count else clean_decimal(F.col("value"), 38, 2)
         aggs.append(F.max(F.when(F.col("source") == m.source, cleaned)).cast(field.dataType).alias(field.name))
-    return kept.groupBy(*FACT_KEYS).agg(*aggs)
+    return kept.groupBy(*(by or []), *FACT_KEYS).agg(*aggs)
 
 
 def upsert(stored_fact: DataFrame, batch: DataFrame) -> DataFrame:

@@ -41,12 +41,13 @@ def materialise(
 ) -> DataFrame:
     """Write ``build()`` to ``run_dir/name`` unless already complete, then read it back."""
     path = os.path.join(run_dir, name)
-    if not (resume and step_done(spark, path)):
-        df = build()
-        if sort_by:
-            df = df.sortWithinPartitions(*sort_by)
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if resume and step_done(spark, path):
+        return spark.read.parquet(path)
+    df = build()
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_manifest(spark: SparkSession, run_dir: str, name: str, record: dict) -> None:
