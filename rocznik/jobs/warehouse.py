@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from rocznik.functions.cleaning import clean_count, clean_decimal
 from rocznik.operators import fact as fact_ops
 from rocznik.operators import keys, quality, staging
 from rocznik.plans.refresh import refresh, stored_warehouse_in
+from rocznik.plans.steps import materialise
 from rocznik.session import new_run_dir
 from rocznik.tables import FACT_SCHEMA, load_catalog, read_table
 
@@ -158,8 +161,15 @@ def fact_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, base: str) -> DataFrame:
-    merged = fact_ops.upsert(read_table(spark, base, "stored_fact"), _batch(spark, base))
-    out = new_run_dir(spark, "fact_upsert")
+    """Merge the current batch into the stored fact.
+
+    The batch is written once and read back, since the merge reads it twice
+    (its rows and its key set) and it is the costliest part of the plan.
+    """
+    run = new_run_dir(spark, "fact_upsert")
+    batch = materialise(spark, run, "batch", lambda: _batch(spark, base), resume=False)
+    merged = fact_ops.upsert(read_table(spark, base, "stored_fact"), batch)
+    out = os.path.join(run, "fact")
     merged.write.parquet(out)
     return spark.read.parquet(out)
 
