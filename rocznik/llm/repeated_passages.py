@@ -165,7 +165,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text
     A byte is removed if a string of `length` bytes that covers it also starts anywhere else, in the same text or
     another; copies of a text count. n_spans is the number of stretches removed. A null text is an empty one. The kept text
     leaves out what a cut leaves of a character; the digest covers every kept byte. Without `with_text` it has no text.
+    Columns of docs that have the name of a measure are replaced.
     """
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
     names = [c for c in docs.columns if c != text_col]
     ranges = repeated_ranges(docs, length, text_col, shard_surroundings).groupBy("text_key", "text_bytes").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))

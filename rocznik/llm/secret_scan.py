@@ -83,14 +83,16 @@ def secret_spans(docs: DataFrame, table: list[float] | None = None, text_col: st
     """Every row of docs with `known` and `found`: arrays of spans (kind, start, end, value, before).
 
     known holds credentials in a known format; found adds tokens that the character models take for random and that touch
-    none of these. Both are by start; a null text has none. Without a table the models are trained on docs.
+    none of these. Both are by start; a null text has none. Without a table the models are trained on docs. Columns of
+    docs named known or found are replaced.
     """
     table = table or train(*labelled_strings(docs, text_col))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = with_matches(_known(rows), _TOKEN)
     random = F.filter(outside(F.col("random"), F.col("base")), lambda s: log_ratio(s["value"], table) >= min_ratio)
     found = F.array_sort(F.concat("base", random), lambda a, b: a["start"] - b["start"])
-    return rows.select("row.*", F.col("base").alias("known"), found.alias("found"))
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("known", "found")]
+    return rows.select(*kept, F.col("base").alias("known"), found.alias("found"))
 
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
