@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 #: Bytes that end a word: blank and the control characters from tab to carriage return.
 BLANKS = np.isin(np.arange(256), [32, *range(9, 14)])
