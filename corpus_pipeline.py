@@ -25,8 +25,8 @@ from rocznik.tables import read_table
 
 def _row_key(docs: DataFrame) -> Column:
     """Tells rows with different content apart; those with an id come first, by id."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64(*columns).alias("hash"))
+    columns = [docs[f"`{c}`"] for c in docs.columns]
+    return F.struct(F.isnull(docs["doc_id"]).alias("no_id"), docs["doc_id"].alias("id"), F.xxhash64(*columns).alias("hash"))
 
 
 def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
