@@ -41,16 +41,21 @@ def clean_decimal(value: Column, precision: int = 18, scale: int = 2) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(f"decimal({precision},{scale})"))
 
 
+def _count_decimal(value: Column, precision: int, scale: int) -> Column:
+    """The digits of a count text as a decimal; NULL when there is none or they don't fit."""
+    return count_digits(value).try_cast(f"decimal({precision},{scale})")
+
+
 def clean_value(value: Column, is_count: bool, precision: int = 38, scale: int = 2) -> Column:
     """Clean by kind into one decimal type, so counts and decimals share a column."""
     if is_count:
-        return clean_count(value).cast(f"decimal({precision},{scale})")
+        return _count_decimal(value, precision, scale)
     return clean_decimal(value, precision, scale)
 
 
 def clean_by_kind(value: Column, is_count: Column, precision: int = 38, scale: int = 2) -> Column:
     """As ``clean_value`` with the kind taken from a boolean column."""
-    return F.when(is_count, clean_count(value).cast(f"decimal({precision},{scale})")).otherwise(
+    return F.when(is_count, _count_decimal(value, precision, scale)).otherwise(
         clean_decimal(value, precision, scale)
     )
 

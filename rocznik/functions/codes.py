@@ -28,8 +28,13 @@ def unit_id_well_formed(unit_id: Column) -> Column:
     return F.coalesce(unit_id.rlike("^[0-9]{12}$"), F.lit(False))
 
 
+# Numbers as the register writes them; casts alone would also take 2d or 0x1p3.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _number(part: Column) -> Column:
-    return F.trim(part).try_cast("double")
+    text = F.trim(part)
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def part_is_finite(part: Column) -> Column:
@@ -44,7 +49,7 @@ def part_is_finite(part: Column) -> Column:
 def _optional_part(part: Column, name: str) -> Column:
     """County or municipality part: NULL, empty or NaN count 0; other junk raises."""
     x = _number(part)
-    missing = part.isNull() | (F.trim(part) == "") | (x.isNotNull() & F.isnan(x))
+    missing = part.isNull() | part.isin("", "NaN")
     return (
         F.when(missing, F.lit(0))
         .when(x.isNull(), F.raise_error(F.concat(F.lit(f"register {name} is not a number: "), part)))

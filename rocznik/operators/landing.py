@@ -92,7 +92,7 @@ def revision_summary(key_runs: DataFrame) -> DataFrame:
         .withColumn("_key_next", F.lead("run_id").over(wk))
         .withColumn("_prev_value", F.lag("value").over(wk))
         .withColumn("_has_prev", F.lag("run_id").over(wk).isNotNull())
-        .join(F.broadcast(var_runs), ["variable_id", "run_id"], "left")
+        .join(var_runs, ["variable_id", "run_id"], "left")
     )
     here = per_key.groupBy("variable_id", "run_id").agg(
         F.count(F.lit(1)).alias("keys"),

@@ -40,7 +40,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``next_url`` is NULL when links.next is absent, null, empty or the body
     is not valid JSON.
     """
-    doc = F.try_parse_json(quote_val_numbers(F.col("body")))
+    # Inside brackets, text after a valid document makes the whole body invalid.
+    whole = F.try_parse_json(F.concat(F.lit("["), quote_val_numbers(F.col("body")), F.lit("]")))
+    one = F.size(F.try_variant_get(whole, "$", "array<variant>")) == 1
+    doc = F.when(one, F.try_variant_get(whole, "$[0]", "variant"))
     parsed = pages.withColumn("crawl", crawl_of(F.col("url"))).withColumn("doc", doc)
     nxt = F.try_variant_get(F.col("doc"), "$.links.next", "string")
     return parsed.withColumn("readable", F.col("doc").isNotNull()).withColumn(

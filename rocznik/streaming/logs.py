@@ -12,6 +12,12 @@ from pyspark.sql import types as T
 from rocznik.tables import table_path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder in whatever file system Spark finds it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(found).isDirectory()
+
+
 def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<base>/<name>.parquet`` as a stream, whether it is a folder of files or one file."""
     path = table_path(base, name)
@@ -19,7 +25,7 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base)
 

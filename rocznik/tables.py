@@ -47,9 +47,6 @@ MEASURES = list(FACT_MEASURE_TYPES)
 
 OBSERVATION_COLUMNS = ["run_id", "variable_id", "unit_id", "unit_name", "year", "value", "area_code", "fetched_at"]
 
-# Largest catalogue accepted; the catalogue is configuration, read to the driver.
-MAX_CATALOG_ROWS = 1000
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -111,10 +108,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_catalog(df: DataFrame) -> Catalog:
-    """Read the catalogue table to the driver; it is configuration, so its size is bounded."""
-    rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"measure catalogue has more than {MAX_CATALOG_ROWS} rows")
+    """Read the catalogue table to the driver: it is configuration, one row for each measure."""
+    rows = df.collect()
     return Catalog(tuple(
         Measure(int(r.variable_id), r.source, r.file_stem, r.fact_column, r.value_kind, bool(r.is_anchor))
         for r in sorted(rows, key=lambda r: r.variable_id)
