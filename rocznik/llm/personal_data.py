@@ -17,7 +17,7 @@ from rocznik.llm.storage import written
 #: Known formats by kind, each with a literal that every match holds. A run of characters is only entered at its start,
 #: or where the last match ended, so that long runs are read once.
 PATTERNS = {
-    "email": (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "@"),
+    "email": (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     "ip": (r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "."),
     "card": (r"[0-9](?<![0-9]{2})(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){12,}+", ""),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
