@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from rocznik.llm.storage import saved
 from rocznik.llm.text import find_words, mixed, prefix_hashes, range_hashes, text_chunks
+from rocznik.operators.joins import lookup_join
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20
@@ -102,13 +103,13 @@ def _models(rows: DataFrame, steps: int, share: float) -> DataFrame:
     models = rows.groupBy("part").agg(F.array(*(F.percentile_approx(s, 0.5) for s in stat)).alias("centre"))
     models = saved(models.withColumn("inverse", F.array(*(F.lit(float(x)) for x in np.diag(_FLOORS**-2.0).ravel()))))
     for _ in range(steps):
-        away = rows.join(models, "part").withColumn("distance", _distance())
-        limits = away.groupBy("part").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
-        near = away.select("part", "stats", "distance").join(limits, "part").where("distance <= limit")
+        away = lookup_join(rows, models, ["part"], "inner").withColumn("distance", _distance())
+        limits = saved(away.groupBy("part").agg(F.percentile_approx("distance", share, 1000).alias("limit")))
+        near = lookup_join(away.select("part", "stats", "distance"), limits, ["part"], "inner").where("distance <= limit")
         sums = near.groupBy("part").agg(F.array(*(F.avg(s) for s in stat)).alias("centre"),
                                         F.array(*(F.covar_pop(a, b) for a in stat for b in stat)).alias("covariance"))
         models = saved(sums.select("part", "centre", _inverse("covariance").alias("inverse")))
-    away = rows.join(models, "part").withColumn("distance", _distance())
+    away = lookup_join(rows, models, ["part"], "inner").withColumn("distance", _distance())
     scale = away.groupBy("part").agg((F.percentile_approx("distance", 0.5, 1000) / _MEDIAN).alias("scale"), F.count("*").alias("rows"))
     return saved(models.join(scale, "part"))
 
@@ -133,6 +134,6 @@ def quality_rules(docs: DataFrame, max_distance: float = 12.0, min_rows: int = 5
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = saved(rows.withColumns({"stats": stats, "base_failed": failed}))
     models = _models(rows.where("not base_failed").select("part", "stats"), steps, share).where(F.col("rows") >= min_rows)
-    judged = rows.join(models, "part", "left").withColumn("distance", F.sqrt(F.greatest(_distance() / F.greatest("scale", F.lit(1.0)), F.lit(0.0))))
+    judged = lookup_join(rows, models, ["part"]).withColumn("distance", F.sqrt(F.greatest(_distance() / F.greatest("scale", F.lit(1.0)), F.lit(0.0))))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     return judged.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(carry)), *COUNTS, "base_failed", "distance", kept.alias("kept"))
