@@ -270,11 +270,13 @@ def warehouse_export(spark: SparkSession, base: str, url: str | None = None, pro
     """Full load, exported to a database; returns the fact as read back from it.
 
     Without ``url`` the export goes to an embedded in-memory Derby database,
-    which only this Spark process can see.
+    which only this Spark process can see; outside local sessions a ``url`` is needed.
     """
     import uuid
 
     from rocznik.sources import jdbc
+    if url is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("warehouse_export needs the database's url: executors cannot share an in-memory database")
     catalog, staged = _staged(spark, base)
     result = refresh(spark, staged, read_table(spark, base, "registry"), stored_warehouse_in(spark, base), catalog,
                      new_run_dir(spark, "warehouse_export"))
