@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from rocznik.llm.storage import saved
 from rocznik.llm.text import find_words, mixed, prefix_hashes, range_hashes, text_chunks
-from rocznik.operators.joins import lookup_join
+from rocznik.operators.joins import fits_broadcast, lookup_join
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20
@@ -102,14 +102,16 @@ def _models(rows: DataFrame, steps: int, share: float) -> DataFrame:
     stat = [F.col("stats")[i] for i in range(_SIZE)]
     models = rows.groupBy("part").agg(F.array(*(F.percentile_approx(s, 0.5) for s in stat)).alias("centre"))
     models = saved(models.withColumn("inverse", F.array(*(F.lit(float(x)) for x in np.diag(_FLOORS**-2.0).ravel()))))
+    few = fits_broadcast(models)  # later tables have one row for each of the same parts
+    joined = lambda big, small: big.join(F.broadcast(small), "part") if few else lookup_join(big, small, ["part"], "inner")
     for _ in range(steps):
-        away = lookup_join(rows, models, ["part"], "inner").withColumn("distance", _distance())
+        away = joined(rows, models).withColumn("distance", _distance())
         limits = saved(away.groupBy("part").agg(F.percentile_approx("distance", share, 1000).alias("limit")))
-        near = lookup_join(away.select("part", "stats", "distance"), limits, ["part"], "inner").where("distance <= limit")
+        near = joined(away.select("part", "stats", "distance"), limits).where("distance <= limit")
         sums = near.groupBy("part").agg(F.array(*(F.avg(s) for s in stat)).alias("centre"),
                                         F.array(*(F.covar_pop(a, b) for a in stat for b in stat)).alias("covariance"))
         models = saved(sums.select("part", "centre", _inverse("covariance").alias("inverse")))
-    away = lookup_join(rows, models, ["part"], "inner").withColumn("distance", _distance())
+    away = joined(rows, models).withColumn("distance", _distance())
     scale = away.groupBy("part").agg((F.percentile_approx("distance", 0.5, 1000) / _MEDIAN).alias("scale"), F.count("*").alias("rows"))
     return saved(models.join(scale, "part"))
 
