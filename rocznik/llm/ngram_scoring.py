@@ -2,8 +2,8 @@
 
 Counts cover all learning texts. The model keeps them, rounded to powers of two, in a log-frequency Bloom filter: an
 n-gram with count c is entered once for each level up to log2(c), and a lookup probes one level after another until one
-is missing. The filter has a fixed greatest size, so it can be broadcast whatever the size of the corpus; n-grams that
-are too rare to fit are left to the smoothing.
+is missing. The filter grows with the number of entries. Where it is too big for one broadcast, its segments are sent in
+groups, and the texts are read once for each group; the levels found are added up in each text.
 
 Beside it stands the exact add-one unigram score. Frequent words are looked up in a small broadcast table, rare ones
 are joined with the table of counts.
@@ -16,16 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rocznik.llm.storage import written
-from rocznik.llm.text import ASCII_LOWER, find_words, mixed, prefix_hashes, range_hashes, text_chunks
+from rocznik.llm.text import ASCII_LOWER, find_words, mixed, prefix_hashes, range_hashes, text_bytes, text_chunks
 
 #: Key of the token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
+#: Least number of segments; there are more once each would need over MAX_SEGMENT_BITS.
 SEGMENTS = 256
 MAX_SEGMENT_BITS = 1 << 21
+#: Segments in one broadcast: 128 MB at most.
+GROUP_SEGMENTS = 512
 _BITS_PER_ENTRY = 8
 #: Words that the exact table holds at most.
 FREQUENT_WORDS = 200_000
@@ -73,67 +77,91 @@ def ngram_counts(docs: DataFrame, text_col: str = "text", min_pairs: int = 2) ->
     return parts.groupBy("pair", "key").agg(F.sum("n").alias("n")).where(~F.col("pair") | (F.col("n") >= min_pairs))
 
 
+#: Middle of the range of counts that each level stands for; 0 for level 0.
+_LEVEL_COUNTS = np.concatenate([[0.0, 1.0], 1.4 * np.exp2(np.arange(1, 64))])
+
+
 class LogCountFilter(NamedTuple):
-    """Bits by segment; every n-gram has all its bits in the segment that its key's first byte names."""
+    """A group of the filter's segments; every n-gram has all its bits in the segment that its key's upper half names."""
 
-    bits: np.ndarray  # one row of bytes for each segment
+    bits: np.ndarray  # one row of bytes for each segment of the group
+    first: int  # the group's first segment
+    segments: int  # of all groups
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Level of each key: 0 if unknown, else 1 + floor(log2(count)), or more in rare cases of chance."""
-        out, open_, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+        """Level of each key: 0 if unknown or of another group, else 1 + floor(log2(count)), or more in rare cases of chance."""
+        segment = _segment(keys, self.segments) - self.first
+        out, open_, level = np.zeros(len(keys), np.uint8), np.flatnonzero((segment >= 0) & (segment < len(self.bits))), 1
         while len(open_) and level < 64:
-            row, places = _bit_places(keys[open_], level, self.bits.shape[1] * 8)
-            held = np.ones(len(open_), bool)
-            for place in places:
+            row, held = segment[open_], np.ones(len(open_), bool)
+            for place in _bit_places(keys[open_], level, self.bits.shape[1] * 8):
                 held &= (self.bits[row, place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
             open_ = open_[held]
             out[open_] = level
             level += 1
         return out
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Middle of the range of counts that each key's level stands for; 0 if unknown."""
-        level = self.levels(keys)
-        return np.where(level > 0, np.exp2(level - 1) * np.where(level > 1, 1.4, 1.0), 0.0)
+
+def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def _bit_places(keys: np.ndarray, level: int | np.ndarray, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _bit_places(keys: np.ndarray, level: int | np.ndarray, size: int) -> list[np.ndarray]:
     spread = mixed(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return (keys >> np.uint64(56)).astype(np.int64), [((spread >> np.uint64(s)) & np.uint64(size - 1)).astype(np.int64) for s in (0, 21, 42)]
+    return [((spread >> np.uint64(s)) & np.uint64(size - 1)).astype(np.int64) for s in (0, 21, 42)]
 
 
-def build_filter(counts: DataFrame) -> LogCountFilter:
-    """The filter of counts(key, n), each segment built by one task. The rarest n-grams are left out if all don't fit."""
+def build_filter(counts: DataFrame) -> Iterator[LogCountFilter]:
+    """The filter of counts(key, n), one group of segments after another. Each segment is built by one task."""
     level = F.floor(F.log2("n")).cast("int") + 1
-    by_level = sorted(((row.level, row["count"]) for row in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
-    entries, least = 0, 64
-    for lev, n in by_level:
-        if (entries + n * lev) * _BITS_PER_ENTRY > SEGMENTS * MAX_SEGMENT_BITS:
-            break
-        entries, least = entries + n * lev, lev
-    size = 1 << max(6, int(np.ceil(np.log2(max(1, entries) * _BITS_PER_ENTRY / SEGMENTS))))
-    size = min(size, MAX_SEGMENT_BITS)
+    needed = max(1, counts.agg(F.sum(level)).first()[0] or 0) * _BITS_PER_ENTRY
+    segments = max(SEGMENTS, -(-needed // MAX_SEGMENT_BITS))
+    size = min(MAX_SEGMENT_BITS, 1 << max(6, int(np.ceil(np.log2(needed / segments)))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, np.ndarray] = {}
+        built: dict[int, np.ndarray] = {}
         for batch in batches:
             keys, levels = batch.column("key").to_numpy().view(np.uint64), batch.column("level").to_numpy()
             every = np.repeat(np.arange(len(keys)), levels)
             step = np.arange(len(every)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-            row, places = _bit_places(keys[every], step, size)
+            row, places = _segment(keys, segments)[every], _bit_places(keys[every], step, size)
             for segment in np.unique(row):
-                own = segments.setdefault(int(segment), np.zeros(size, bool))
+                own = built.setdefault(int(segment), np.zeros(size, bool))
                 for place in places:
                     own[place[row == segment]] = True
-        for segment, own in segments.items():
+        for segment, own in built.items():
             yield pa.record_batch([[segment], [np.packbits(own, bitorder="little").tobytes()]], names=["segment", "bits"])
 
-    fitting = counts.select("key", level.alias("level")).where(F.col("level") >= least)
-    built = fitting.repartition(F.shiftrightunsigned("key", 56)).mapInArrow(build, "segment bigint, bits binary")
-    bits = np.zeros((SEGMENTS, size // 8), np.uint8)
-    for row in built.collect():
-        bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return LogCountFilter(bits)
+    segment = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(segments), 32)
+    built = counts.select("key", level.alias("level")).repartition(segment).mapInArrow(build, "segment bigint, bits binary")
+    if segments > GROUP_SEGMENTS:
+        built = written(counts.sparkSession, built, "ngram_filter")
+    for first in range(0, segments, GROUP_SEGMENTS):
+        bits = np.zeros((min(GROUP_SEGMENTS, segments - first), size // 8), np.uint8)
+        for row in built.where(F.col("segment").between(first, first + len(bits) - 1)).collect():
+            bits[row.segment - first] = np.frombuffer(row.bits, np.uint8)
+        yield LogCountFilter(bits, first, segments)
+
+
+def _token_levels(model: LogCountFilter, part: pa.RecordBatch, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Levels of each token and of its pair, a row for each token, with those that earlier groups found."""
+    one, which = np.unique(keys, return_inverse=True)
+    levels = np.stack([model.levels(one)[which], model.levels(pair_keys(keys, first))], axis=1)
+    found, _ = text_bytes(part.column("levels"))
+    return levels + found.reshape(-1, 2) if len(found) else levels
+
+
+def _with_levels(rows: DataFrame, group: Broadcast) -> DataFrame:
+    """The rows, with what one group of the filter holds added to their levels."""
+
+    def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, at in text_chunks(batches):
+            keys, first = tokens(data, at)
+            levels = _token_levels(group.value, part, keys, first)
+            held = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(levels.tobytes())])
+            yield part.set_column(part.schema.get_field_index("levels"), "levels", held)
+
+    return rows.mapInArrow(probed, rows.schema)
 
 
 def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -163,19 +191,24 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     counts = written(spark, ngram_counts(rows.where("learns")), "ngram_counts")
     words = counts.where("not pair").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    held = spark.sparkContext.broadcast((build_filter(counts), *_frequent(words)))
+    rows = rows.withColumn("levels", F.lit(None).cast("binary"))
+    groups = build_filter(counts)
+    model = next(groups)
+    for following in groups:
+        group = spark.sparkContext.broadcast(model)
+        rows = written(spark, _with_levels(rows, group), "ngram_levels")
+        group.unpersist()
+        model = following
+    held = spark.sparkContext.broadcast((model, *_frequent(words)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, known_n = held.value
         for part, data, at in text_chunks(batches):
             keys, first = tokens(data, at)
             one, which = np.unique(keys, return_inverse=True)
-            single = model.counts(one)
-            before = np.concatenate([[END], keys[:-1]])
-            before[first[:-1]] = END
-            history = single[np.minimum(np.searchsorted(one, before), len(one) - 1)]
-            pair = model.counts(pair_keys(keys, first))
-            single = (single[which] + 0.5) / (total + 0.5 * distinct + 1)
+            single, pair = _LEVEL_COUNTS[_token_levels(model, part, keys, first)].T
+            history = np.roll(single, 1)  # the last token is END, as before every text
+            single = (single + 0.5) / (total + 0.5 * distinct + 1)
             chance = PAIR_WEIGHT * pair / np.maximum(np.maximum(history, pair), 1) + (1 - PAIR_WEIGHT) * single
 
             place = np.minimum(np.searchsorted(known, one), max(0, len(known) - 1))
