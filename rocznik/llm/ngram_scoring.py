@@ -53,8 +53,8 @@ def pair_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(3) + keys)
 
 
-def ngram_counts(docs: DataFrame, text_col: str = "text", min_pairs: int = 2) -> DataFrame:
-    """(pair BOOLEAN, key, n): how often each word, and each word pair seen `min_pairs` times or more, occurs."""
+def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(pair BOOLEAN, key, n): how often each word and each word pair occurs."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def combined() -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,7 @@ def ngram_counts(docs: DataFrame, text_col: str = "text", min_pairs: int = 2) ->
             yield from combined()
 
     parts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(counted, "pair boolean, key bigint, n bigint")
-    return parts.groupBy("pair", "key").agg(F.sum("n").alias("n")).where(~F.col("pair") | (F.col("n") >= min_pairs))
+    return parts.groupBy("pair", "key").agg(F.sum("n").alias("n"))
 
 
 #: Middle of the range of counts that each level stands for; 0 for level 0.
