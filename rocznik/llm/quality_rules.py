@@ -26,8 +26,11 @@ MAX_REPEAT_PERCENT = 30
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-#: Least standard deviation of each statistic: most texts have no symbols or repeats at all.
-_FLOORS = np.array([0.25, 0.1, 0.1, 0.1])
+#: Least standard deviation of each statistic: most texts have no symbols or repeats at all. Each is under the greatest
+#: value of its statistic by more than MAX_DISTANCE, so that each can reject a text alone.
+_FLOORS = np.array([0.25, 0.2, 0.15, 0.12])
+#: Root of the chi-square distribution's 99.9 % point, with one degree of freedom for each statistic.
+MAX_DISTANCE = 4.3
 _SIZE = len(_FLOORS)
 #: Median of the chi-square distribution with one degree of freedom for each statistic.
 _MEDIAN = _SIZE * (1 - 2 / (9 * _SIZE)) ** 3
@@ -116,7 +119,7 @@ def _models(rows: DataFrame, steps: int, share: float) -> DataFrame:
     return saved(models.join(scale, "part"))
 
 
-def quality_rules(docs: DataFrame, max_distance: float = 12.0, min_rows: int = 50, steps: int = 4, share: float = 0.75,
+def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_rows: int = 50, steps: int = 4, share: float = 0.75,
                   text_col: str = "text", lang_col: str = "lang", source_col: str = "source", carry: list[str] = ("doc_id",)) -> DataFrame:
     """The `carry` columns of every row, its COUNTS, base_failed, distance and kept.
 
@@ -131,8 +134,9 @@ def quality_rules(docs: DataFrame, max_distance: float = 12.0, min_rows: int = 5
     fields = ", ".join(f"{n} {t}" for n, t in picked.dtypes if n != "text")
     rows = picked.mapInArrow(_measured, f"{fields}, " + ", ".join(f"{c} bigint" for c in COUNTS))
     words = F.greatest("n_words", F.lit(1))
+    # One line that comes again, such as a heading, is ordinary.
     stats = F.array(F.col("word_chars") / words, F.log1p(100 * F.col("n_symbols") / words) / 4,
-                    F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))), F.sqrt(F.col("n_repeat_words") / words))
+                    F.sqrt(F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.greatest("n_lines", F.lit(1))), F.sqrt(F.col("n_repeat_words") / words))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = saved(rows.withColumns({"stats": stats, "base_failed": failed}))
     models = _models(rows.where("not base_failed").select("part", "stats"), steps, share).where(F.col("rows") >= min_rows)
