@@ -3,6 +3,7 @@
 Every text gets a vector of transformed statistics. For each language and source the minimum covariance determinant
 gives a centre and a covariance that junk cannot pull: starting from medians, each step keeps the three quarters of the
 rows that lie nearest and estimates both anew, over all rows. Texts far out by Mahalanobis distance are rejected.
+Small groups are judged by the estimates of their whole language, and those of small languages by the estimates of all rows.
 """
 
 from __future__ import annotations
@@ -115,21 +116,37 @@ def _models(rows: DataFrame, steps: int, share: float) -> DataFrame:
                                         F.array(*(F.covar_pop(a, b) for a in stat for b in stat)).alias("covariance"))
         models = saved(sums.select("part", "centre", _inverse("covariance").alias("inverse")))
     away = joined(rows, models).withColumn("distance", _distance())
-    scale = away.groupBy("part").agg((F.percentile_approx("distance", 0.5, 1000) / _MEDIAN).alias("scale"), F.count("*").alias("rows"))
+    unsure = F.count("*") / F.greatest(F.count("*") - 2 * _SIZE, F.lit(1))  # near 1 but for few rows, whose estimates are rough
+    scale = away.groupBy("part").agg((F.greatest(F.percentile_approx("distance", 0.5, 1000) / _MEDIAN, F.lit(1.0)) * unsure**2).alias("scale"))
     return saved(models.join(scale, "part"))
 
 
+def _pools(rows: DataFrame, min_rows: int) -> DataFrame:
+    """(part, judged_by, adds_to): the pool that judges each language and source, and all pools that its rows help to estimate.
+
+    A pool is one language and source, a language or all rows. Those that judge nothing are left out.
+    """
+    parts = saved(rows.groupBy("lang", "part").agg(F.count_if(~F.col("base_failed")).alias("rows")))
+    langs = saved(parts.groupBy("lang").agg(F.sum("rows").alias("lang_rows"), F.min("rows").alias("least")))
+    small_langs = not langs.where(F.col("lang_rows") < min_rows).isEmpty()
+    own, by_lang = F.col("rows") >= min_rows, F.col("lang_rows") >= min_rows
+    lang, every = F.concat(F.lit("language "), "lang"), F.lit("all")
+    adds_to = F.array(F.when(own, F.col("part")), F.when(by_lang & (F.col("least") < min_rows), lang), F.when(F.lit(small_langs), every))
+    return saved(lookup_join(parts, langs, ["lang"]).select(
+        "part", F.when(own, F.col("part")).when(by_lang, lang).otherwise(every).alias("judged_by"), F.array_compact(adds_to).alias("adds_to")))
+
+
 def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_rows: int = 50, steps: int = 4, share: float = 0.75,
                   text_col: str = "text", lang_col: str = "lang", source_col: str = "source", carry: list[str] = ("doc_id",)) -> DataFrame:
     """The `carry` columns of every row, its COUNTS, base_failed, distance and kept.
 
     base_failed: under 20 words, or over 30 % of the words in repeated 8-word windows. kept is false for these and for
     texts whose robust distance from their language and source exceeds `max_distance`. Failed texts take no part in the
-    estimates. A language and source with under `min_rows` other texts tells too little and rejects none; its distance
-    is null. A null language or source is a group of its own, and a null text has no words.
+    estimates. A language and source with under `min_rows` other texts is judged by its whole language, or by all rows if
+    that has too few as well. A null language or source is a group of its own, and a null text has no words.
     """
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
-    picked = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(carry)), F.concat_ws("\n", name(lang_col), name(source_col)).alias("part"),
+    picked = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(carry)), name(lang_col).alias("lang"), F.concat_ws("\n", name(lang_col), name(source_col)).alias("part"),
                          F.col(text_col).cast("string").alias("text"))
     fields = ", ".join(f"{n} {t}" for n, t in picked.dtypes if n != "text")
     rows = picked.mapInArrow(_measured, f"{fields}, " + ", ".join(f"{c} bigint" for c in COUNTS))
@@ -139,7 +156,10 @@ def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_rows:
                     F.sqrt(F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.greatest("n_lines", F.lit(1))), F.sqrt(F.col("n_repeat_words") / words))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = saved(rows.withColumns({"stats": stats, "base_failed": failed}))
-    models = _models(rows.where("not base_failed").select("part", "stats"), steps, share).where(F.col("rows") >= min_rows)
-    judged = lookup_join(rows, models, ["part"]).withColumn("distance", F.sqrt(F.greatest(_distance() / F.greatest("scale", F.lit(1.0)), F.lit(0.0))))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
+    pools = _pools(rows, min_rows)
+    learnt = lookup_join(rows.where("not base_failed").select("part", "stats"), pools, ["part"]).select(F.explode("adds_to").alias("part"), "stats")
+    models = _models(learnt, steps, share).withColumnRenamed("part", "judged_by")
+    models = saved(lookup_join(pools.drop("adds_to"), models, ["judged_by"], "inner").drop("judged_by"))
+    judged = lookup_join(rows, models, ["part"]).withColumn("distance", F.sqrt(F.greatest(_distance() / F.col("scale"), F.lit(0.0))))
+    kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
     return judged.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(carry)), *COUNTS, "base_failed", "distance", kept.alias("kept"))
