@@ -1,6 +1,6 @@
 """Personal data in texts: known formats, then identifiers found through the words that announce them.
 
-Matches of the known formats are the seeds. The two words before an entity form a lexical pattern. Patterns and the
+Matches of the known formats are the seeds. The one or two words before an entity form a lexical pattern. Patterns and the
 strings they announce make a graph: a pattern is worth the mean of its strings, a string the most of its patterns, and
 both are scored anew in each round. Strings with a digit that stand behind a pattern of high worth are reported as
 `id`, whatever their format. Everything runs as column expressions and joins.
@@ -50,8 +50,10 @@ def _known(texts: DataFrame) -> DataFrame:
 
 
 def _announced_by(span: Column) -> Column:
-    """The last two words before a span, lower-cased and without marks; null where fewer stand there."""
-    words = F.regexp_extract(F.lower(span["before"]), r"(?:^|[^\p{L}])(\p{L}+)[^\p{L}0-9]+(\p{L}+)[^\p{L}0-9]*$", 0)
+    """The last two words before a span, lower-cased and without marks, or the only one since the text's start or the last
+    word with a digit or @; null where none stands there."""
+    since = F.regexp_replace(F.lower(span["before"]), F.lit(r"(?s)^.*[0-9@]\S*"), F.lit(""))
+    words = F.regexp_extract(since, r"(?<!\p{L})(?:\p{L}++[^\p{L}]++)?\p{L}++[^\p{L}]*+$", 0)
     return F.nullif(F.trim(F.regexp_replace(words, r"[^\p{L}]+", " ")), F.lit(""))
 
 
@@ -79,7 +81,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     none of them. A null text has none. Repeated rows and rows without an id are kept apart.
     """
     texts = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    found = with_matches(_known(texts), _CANDIDATE)
+    found = with_matches(_known(texts), _CANDIDATE, alike=True)
     rows = found.select(F.monotonically_increasing_id().alias("row"), "key", *PATTERNS, outside(F.col("id"), F.concat(*PATTERNS)).alias("id"))
     rows = written(docs.sparkSession, rows, "personal_data")
 

@@ -10,12 +10,14 @@ SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 CONTEXT_CHARS = 60
 
 
-def with_matches(rows: DataFrame, patterns: dict[str, tuple[str, str]], text: str = "text", value_group: dict[str, int] | None = None) -> DataFrame:
+def with_matches(rows: DataFrame, patterns: dict[str, tuple[str, str]], text: str = "text", value_group: dict[str, int] | None = None,
+                 alike: bool = False) -> DataFrame:
     """Adds for each kind an array of SPAN with its leftmost non-overlapping matches, in order.
 
     patterns maps a kind to a regular expression, which must not match an empty string, and to a literal that every
     match holds ("" if none): texts without it are not searched. start and end count code points. `value_group` names
-    the group that value holds, if not the whole match.
+    the group that value holds, if not the whole match. before is the end of the text before the match; matches listed
+    with commas or semicolons share what stands before the first, with `alike` only if they differ in nothing but digits.
     """
     value_group = value_group or {}
     for kind, (pattern, holds) in patterns.items():
@@ -25,18 +27,23 @@ def with_matches(rows: DataFrame, patterns: dict[str, tuple[str, str]], text: st
     gaps = {f"{kind}_gaps": F.when(F.size(kind) > 0, F.split(text, pattern, -1)) for kind, (pattern, _) in patterns.items()}
     values = {f"{kind}_values": F.when(F.size(kind) > 0, F.regexp_extract_all(text, F.lit(patterns[kind][0]), F.lit(group))) for kind, group in value_group.items()}
     rows = rows.withColumns(gaps | values)
-    return rows.withColumns({kind: _placed(kind, kind in value_group) for kind in patterns}).drop(*gaps, *values)
+    return rows.withColumns({kind: _placed(kind, kind in value_group, alike) for kind in patterns}).drop(*gaps, *values)
 
 
-def _placed(kind: str, has_group: bool) -> Column:
+def _placed(kind: str, has_group: bool, alike: bool) -> Column:
     match, gap = F.col(kind), F.col(f"{kind}_gaps")
     value = F.col(f"{kind}_values") if has_group else match
 
     def step(done: Column, i: Column) -> Column:
         start = done["at"] + F.length(gap[i])
         end = start + F.length(match[i])
+        last, last_match = F.get(done["spans"], i - 1)["before"], F.get(match, i - 1)
+        listed = F.rlike(F.concat(F.right(last_match, F.lit(1)), gap[i]), F.lit(r"^.?\s*[,;]\s*$"))
+        if alike:
+            listed &= _shape(last_match) == _shape(match[i])
+        before = F.when(listed, last).otherwise(F.right(F.concat_ws("", last, last_match, gap[i]), F.lit(CONTEXT_CHARS)))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value[i].alias("value"),
-                        F.right(gap[i], F.lit(CONTEXT_CHARS)).alias("before"))
+                        before.alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
@@ -44,6 +51,11 @@ def _placed(kind: str, has_group: bool) -> Column:
     return F.when(F.size(match) > 0, placed).otherwise(none)
 
 
+def _shape(value: Column) -> Column:
+    """The value with 0 for each number and without marks at its end."""
+    return F.regexp_replace(F.regexp_replace(value, F.lit("[0-9]+"), F.lit("0")), F.lit(r"[.,;]++$"), F.lit(""))
+
+
 def spans_text(spans: Column) -> Column:
     """kind:start:end of each span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
