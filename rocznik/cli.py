@@ -1,16 +1,20 @@
 """Run one job from the command line and write its result.
 
-    python -m rocznik <job> <tables folder> [<output folder>]
+    python -m rocznik <job> <tables folder> [<output folder>] [--<option> <value> ...]
 
 The tables folder holds one ``<name>.parquet`` dataset per table.  Without
-an output folder the first rows are printed.
+an output folder the first rows are printed.  Options are the job's own
+parameters, such as ``--warehouse-dir`` of refresh_history, which names the
+warehouse that loads add to, or ``--run-dir`` of warehouse_refresh, which
+carries on a load that stopped.
 """
 
 from __future__ import annotations
 
+import inspect
 import sys
 
-from rocznik.jobs import analytics, landing, pages, streams, warehouse
+from rocznik.jobs import analytics, history, landing, pages, streams, warehouse
 
 JOBS = {
     # the warehouse load and its steps
@@ -40,6 +44,13 @@ JOBS = {
     "fact_upsert": warehouse.fact_upsert,
     "value_quarantine": warehouse.value_quarantine,
     "refresh_dropped_rows": warehouse.refresh_dropped_rows,
+    "dropped_unit_matches": warehouse.dropped_unit_matches,
+    # the lasting warehouse and its history
+    "refresh_history": history.refresh_history,
+    "landed_files_refresh": history.landed_files_refresh,
+    "fact_history": history.fact_history,
+    "erased_measures_repair": history.erased_measures_repair,
+    "forecast_revisions": history.forecast_revisions,
     # checks
     "key_check": warehouse.key_check,
     "foreign_key_check": warehouse.foreign_key_check,
@@ -82,6 +93,12 @@ JOBS = {
     "trend_forecast": analytics.trend_forecast,
     "trend_rmse": analytics.trend_rmse,
     "readership_forecast_model": analytics.readership_forecast_model,
+    "province_trend_fit": analytics.province_trend_fit,
+    "forecast_backtest": analytics.forecast_backtest,
+    "measure_coverage": analytics.measure_coverage,
+    "fact_gap_fill": analytics.fact_gap_fill,
+    "comparable_series": analytics.comparable_series,
+    "unit_code_history": analytics.unit_code_history,
     "registry_latest": analytics.registry_latest,
     "area_labels": analytics.area_labels,
     "report_fact_view": analytics.report_fact_view,
@@ -96,6 +113,18 @@ JOBS = {
 }
 
 
+def options(job, words: list[str]) -> dict:
+    """``--name value`` pairs as keyword arguments of the job; numbers where its default is one."""
+    known = inspect.signature(job).parameters
+    found = {}
+    for flag, value in zip(words[::2], words[1::2], strict=True):
+        name = flag.removeprefix("--").replace("-", "_")
+        if not flag.startswith("--") or name not in list(known)[2:]:
+            raise ValueError(f"{flag} is no option of this job; it has {['--' + k.replace('_', '-') for k in list(known)[2:]]}")
+        found[name] = int(value) if isinstance(known[name].default, int) else value
+    return found
+
+
 def main(argv: list[str]) -> int:
     if len(argv) < 2 or argv[0] not in JOBS:
         print(__doc__)
@@ -104,10 +133,12 @@ def main(argv: list[str]) -> int:
     from pyspark.sql import SparkSession
 
     from rocznik.session import configure
-    spark = configure(SparkSession.builder.getOrCreate())
-    result = JOBS[argv[0]](spark, argv[1])
-    if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+    job, tables, rest = JOBS[argv[0]], argv[1], argv[2:]
+    out = rest.pop(0) if rest and not rest[0].startswith("--") else None
+    chosen = options(job, rest)
+    result = job(configure(SparkSession.builder.getOrCreate()), tables, **chosen)
+    if out:
+        result.write.mode("overwrite").parquet(out)
     else:
         result.show(50, truncate=False)
     return 0

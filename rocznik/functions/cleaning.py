@@ -22,12 +22,8 @@ def count_digits(value: Column) -> Column:
 
 
 def clean_count(value: Column) -> Column:
-    """Whole number from the digits of the text; NULL when no digit is left.
-
-    The cast is ANSI, so a digit string too large for BIGINT raises.
-    """
-    digits = count_digits(value)
-    return F.when(F.length(digits) > 0, digits.cast("bigint"))
+    """Whole number from the digits of the text; NULL when no digit is left or BIGINT cannot hold them."""
+    return count_digits(value).try_cast("bigint")
 
 
 def decimal_text(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rocznik.functions import codes
 from rocznik.jobs.warehouse import current_batch
-from rocznik.operators import indicators, register, trend
+from rocznik.operators import indicators, register, territory, trend
 from rocznik.session import new_run_dir
 from rocznik.tables import read_table
 
@@ -87,3 +87,33 @@ def report_fact_view(spark: SparkSession, base: str) -> DataFrame:
     out = new_run_dir(spark, "report_fact_view")
     view.sortWithinPartitions("year", "area_code").write.parquet(out)
     return spark.read.parquet(out)
+
+
+def province_trend_fit(spark: SparkSession, base: str, until: int = 2030) -> DataFrame:
+    """Trend line of each province, as a whole and per municipality type, with its forecast."""
+    return trend.province_lines(_fact(spark, base), until)
+
+
+def forecast_backtest(spark: SparkSession, base: str, min_points: int = 10) -> DataFrame:
+    """How far the trend lines miss years they have not seen, by number of years ahead."""
+    return trend.backtest(trend.rate_series(_fact(spark, base)), min_points)
+
+
+def measure_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Share of registered municipalities with a value, per measure and year."""
+    return register.measure_coverage(_fact(spark, base), read_table(spark, base, "stored_year"), read_table(spark, base, "registry"))
+
+
+def fact_gap_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly series with missing values estimated between known years."""
+    return indicators.gap_fill(_fact(spark, base))
+
+
+def comparable_series(spark: SparkSession, base: str) -> DataFrame:
+    """Sums per comparable area and year, across splits, mergers and renumberings."""
+    return territory.comparable_series(_fact(spark, base), read_table(spark, base, "unit_codes"))
+
+
+def unit_code_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which codes every unit carried in which years, and which unit lists say so."""
+    return territory.code_history(read_table(spark, base, "unit_codes"))

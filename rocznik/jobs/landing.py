@@ -81,18 +81,16 @@ def measure_sink(spark: SparkSession, base: str, landing_dir: str | None = None)
     catalog, obs = _obs(spark, base)
     runs = staging.latest_runs(obs, catalog)
     anchor = catalog.anchor.variable_id
-    stems = F.create_map(*[x for m in catalog.measures for x in (F.lit(m.variable_id), F.lit(m.file_stem))])
     rows = obs.where(staging.run_filter(runs)).select(
-        stems[F.col("variable_id")].alias("file_stem"), "unit_id", "unit_name", "year", "value",
+        ex.stem_of(catalog).alias("file_stem"), "unit_id", "unit_name", "year", "value",
         F.when(F.col("variable_id") == anchor, F.col("area_code")).alias("area_code"),
     )
     landing_dir = landing_dir or os.path.join(work_root(spark), "measures")
-    (rows.repartition("file_stem").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_stem").parquet(landing_dir))
-    written = sorted({catalog.by_variable(v).file_stem for v in runs})
+    written = sorted(catalog.by_variable(v).file_stem for v in runs)
+    ex.replace_datasets(rows, landing_dir, written)
     if not written:
         return rows.limit(0)
-    paths = [os.path.join(landing_dir, f"file_stem={s}") for s in written]
+    paths = [ex.dataset_path(landing_dir, s) for s in written]
     back = spark.read.schema(
         "unit_id STRING, unit_name STRING, year STRING, value STRING, area_code STRING, file_stem STRING"
     ).option("basePath", landing_dir).parquet(*paths)

@@ -46,7 +46,6 @@ audit AS (
 chosen AS (
   SELECT l.* FROM links l
   JOIN audit a ON a.crawl = l.crawl AND a.verdict = 'complete'
-  WHERE EXISTS (SELECT 1 FROM walk w WHERE w.crawl = l.crawl AND w.url = l.url)
 ),
 units AS (
   SELECT variable_id, unnest(CAST(json_extract(doc, '$.results') AS JSON[])) AS r

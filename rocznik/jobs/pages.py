@@ -55,9 +55,9 @@ def landing_extract(spark: SparkSession, base: str, landing_dir: str | None = No
     """Extract complete crawls into one landed dataset per measure; returns the rows written."""
     catalog = load_catalog(spark, base)
     run_dir = new_run_dir(spark, "landing_extract")
-    rows, _ = ex.extract(spark, _pages(spark, base), catalog, run_dir)
+    rows, audit = ex.extract(spark, _pages(spark, base), catalog, run_dir)
     landing_dir = landing_dir or os.path.join(work_root(spark), "landing")
-    stems = ex.write_landing(rows, catalog, landing_dir)
+    stems = ex.write_landing(rows, audit, catalog, landing_dir)
     return ex.read_landing(spark, landing_dir, stems).select(ex.EXTRACT_COLUMNS)
 
 
@@ -79,7 +79,7 @@ def pages_to_warehouse(spark: SparkSession, base: str, landing_dir: str | None =
     started = time.time()
     rows, audit = ex.extract(spark, _pages(spark, base), catalog, os.path.join(run_dir, "extract"))
     landing_dir = landing_dir or os.path.join(run_dir, "landing")
-    stems = ex.write_landing(rows, catalog, landing_dir)
+    stems = ex.write_landing(rows, audit, catalog, landing_dir)
     extract_seconds = time.time() - started
     staged = ex.staging_from_landing(ex.read_landing(spark, landing_dir, stems), catalog)
     loaded = time.time()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rocznik.functions import codes
 from rocznik.functions.cleaning import clean_count, clean_decimal
 from rocznik.operators import fact as fact_ops
-from rocznik.operators import keys, quality, staging
+from rocznik.operators import keys, quality, register, staging
 from rocznik.plans.refresh import refresh, stored_warehouse_in
-from rocznik.plans.steps import materialise
-from rocznik.session import new_run_dir
+from rocznik.plans.steps import VersionedTable, materialise
+from rocznik.session import new_run_dir, work_root
 from rocznik.tables import FACT_SCHEMA, load_catalog, read_table
 
 
@@ -27,14 +27,17 @@ def _staged(spark: SparkSession, base: str):
 
 
 def _backfilled(spark: SparkSession, base: str):
+    """Staged rows with codes from the grown unit map, written once: gate, pivot and checks read them several times."""
     catalog, staged = _staged(spark, base)
-    stored_map = read_table(spark, base, "stored_unit_map")
-    unit_map = keys.grow_unit_map(stored_map, staged, catalog.anchor.source)
-    return catalog, staged, keys.backfill_codes(staged, unit_map)
+    run = new_run_dir(spark, "backfill")
+    unit_map = materialise(spark, run, "unit_map", lambda: keys.grow_unit_map(
+        read_table(spark, base, "stored_unit_map"), staged, catalog.anchor.source), resume=False)
+    return catalog, staged, materialise(spark, run, "backfilled", lambda: keys.backfill_codes(staged, unit_map), resume=False)
 
 
 def _dim_area(spark: SparkSession, base: str, backfilled: DataFrame) -> DataFrame:
-    return keys.grow_area_dimension(read_table(spark, base, "stored_area"), read_table(spark, base, "registry"), backfilled)
+    return materialise(spark, new_run_dir(spark, "dim_area"), "dim_area", lambda: keys.grow_area_dimension(
+        read_table(spark, base, "stored_area"), read_table(spark, base, "registry"), backfilled), resume=False)
 
 
 def current_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -49,13 +52,18 @@ def _batch(spark: SparkSession, base: str) -> DataFrame:
 
 # -- staging -----------------------------------------------------------------
 
-def staging_load(spark: SparkSession, base: str) -> DataFrame:
-    """Replace the staging table with the latest run of every catalogued measure."""
-    catalog, obs = _tables(spark, base)
-    runs = staging.latest_runs(obs, catalog)
-    out = new_run_dir(spark, "staging_load")
-    staging.stage_runs(obs, catalog, runs).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def staging_load(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Replace the staging table with the latest run of every catalogued measure.
+
+    The table's report gives the rows of each source and names those skipped.
+    """
+    catalog, staged = _staged(spark, base)
+
+    def report(written: DataFrame) -> dict:
+        rows = {r["source"]: r["count"] for r in written.groupBy("source").count().collect()}
+        return {"rows": rows, "skipped": sorted(m.source for m in catalog.measures if m.source not in rows)}
+
+    return VersionedTable(spark, table_dir or os.path.join(work_root(spark), "staging_table")).replace(staged, report)
 
 
 def measure_union(spark: SparkSession, base: str) -> DataFrame:
@@ -97,10 +105,7 @@ def registry_semi_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def area_dimension_refresh(spark: SparkSession, base: str) -> DataFrame:
-    grown = _dim_area(spark, base, _backfilled(spark, base)[2])
-    out = new_run_dir(spark, "area_dimension_refresh")
-    grown.write.parquet(out)
-    return spark.read.parquet(out)
+    return _dim_area(spark, base, _backfilled(spark, base)[2])
 
 
 def year_dimension(spark: SparkSession, base: str) -> DataFrame:
@@ -188,12 +193,20 @@ def refresh_dropped_rows(spark: SparkSession, base: str) -> DataFrame:
         "unit_id", "unit_name", "year", "source", "value", "area_code", "reason")
 
 
-def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Full load into a new folder; returns the published fact."""
+def dropped_unit_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Units whose rows never reach the fact, with the registered municipalities of their name."""
+    return register.match_dropped_units(refresh_dropped_rows(spark, base), read_table(spark, base, "registry"))
+
+
+def warehouse_refresh(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Full load into a new folder; returns the published fact.
+
+    Given the ``run_dir`` of a load that stopped, carries on from its last finished step.
+    """
     catalog, staged = _staged(spark, base)
     result = refresh(
         spark, staged, read_table(spark, base, "registry"), stored_warehouse_in(spark, base), catalog,
-        new_run_dir(spark, "warehouse_refresh"),
+        run_dir or new_run_dir(spark, "warehouse_refresh"),
     )
     return result.warehouse.fact
 
@@ -220,8 +233,9 @@ def null_check(spark: SparkSession, base: str) -> DataFrame:
     return quality.null_counts(read_table(spark, base, "stored_fact"))
 
 
-def spot_check(spark: SparkSession, base: str) -> DataFrame:
-    return quality.spot_check(read_table(spark, base, "stored_fact"), _batch(spark, base))
+def spot_check(spark: SparkSession, base: str, codes: str | None = None) -> DataFrame:
+    """Agreement of the stored fact with the current landing; ``codes`` limits it to some areas, comma-separated."""
+    return quality.spot_check(read_table(spark, base, "stored_fact"), _batch(spark, base), codes.split(",") if codes else None)
 
 
 def unit_map_conflicts(spark: SparkSession, base: str) -> DataFrame:

@@ -4,11 +4,12 @@ A crawl is a linked list of pages that may break off (a link to a page never
 landed, an unreadable page) or loop back.  Following links one page per step
 would take as many Spark jobs as the longest crawl has pages, and collecting
 a crawl into one task would not survive a very large crawl.  Instead the
-successor of every page is doubled ``L`` times (``jump[i]`` skips ``2**i``
-pages), and the pages reached from page 1 are then gathered in ``L`` more
-joins, keeping for each page the smallest step count that reaches it.
-With ``2**L`` at least the largest crawl's page count, this finds every page
-on the walk and its position in ``2 * L`` joins.
+successor of every page is doubled (``jump[i]`` skips ``2**i`` pages), and the
+pages reached from page 1 are then gathered in as many joins again, keeping
+for each page the smallest step count that reaches it.  A page whose walk has
+ended takes no part in further joins, so the tables of jumps shrink and no end
+of a walk becomes a hot key.  Doubling stops when no walk is open, or when
+``2**L`` covers the largest crawl, which only loops reach.
 """
 
 from __future__ import annotations
@@ -49,6 +50,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def open_jumps(succ: DataFrame, levels: int) -> list[DataFrame]:
+    """Tables of (crawl, url, nxt): in the i-th, ``nxt`` is the page 2**i links on; pages whose walk ends before are left out."""
+    jumps = [_cut(succ.where(~F.col("nxt").isin(MARKERS)))]
+    while len(jumps) < levels and not jumps[-1].isEmpty():
+        far = jumps[-1].select("crawl", F.col("url").alias("nxt"), F.col("nxt").alias("_far"))
+        jumps.append(_cut(jumps[-1].join(far, ["crawl", "nxt"]).select("crawl", "url", F.col("_far").alias("nxt"))))
+    return jumps
+
+
 def walk_positions(pages: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(crawl, url, position) of every page reached from each crawl's start page, and the successors.
 
@@ -58,22 +68,10 @@ def walk_positions(pages: DataFrame, starts: DataFrame) -> tuple[DataFrame, Data
     largest = pages.groupBy("crawl").count().agg(F.max("count")).first()[0] or 1
     levels = max(1, math.ceil(math.log2(largest + 1)))
 
-    jumps = [succ]
-    for _ in range(levels - 1):
-        prev = jumps[-1]
-        far = prev.select("crawl", F.col("url").alias("nxt"), F.col("nxt").alias("_far"))
-        jumps.append(_cut(
-            prev.join(far, ["crawl", "nxt"], "left")
-            .select("crawl", "url", F.coalesce(F.col("_far"), F.col("nxt")).alias("nxt"))
-        ))
-
     reached = _cut(starts.select("crawl", "url", F.lit(0).cast("bigint").alias("k")))
-    for i in reversed(range(levels)):
-        step = (
-            reached.join(jumps[i], ["crawl", "url"], "inner")
-            .where(~F.col("nxt").isin(MARKERS))
-            .select("crawl", F.col("nxt").alias("url"), (F.col("k") + F.lit(2 ** i)).alias("k"))
-        )
+    for i, jump in reversed(list(enumerate(open_jumps(succ, levels)))):
+        step = reached.join(jump, ["crawl", "url"]).select(
+            "crawl", F.col("nxt").alias("url"), (F.col("k") + F.lit(2 ** i)).alias("k"))
         reached = _cut(reached.unionByName(step).groupBy("crawl", "url").agg(F.min("k").alias("k")))
     return reached.select("crawl", "url", (F.col("k") + 1).cast("int").alias("position")), succ
 

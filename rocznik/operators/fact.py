@@ -7,13 +7,15 @@ values, in a single hash aggregation with one conditional maximum per measure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rocznik.functions.cleaning import clean_count, clean_decimal
 from rocznik.operators.joins import lookup_join
 from rocznik.operators.keys import code_present
-from rocznik.tables import FACT_KEYS, FACT_SCHEMA, Catalog
+from rocznik.tables import FACT_KEYS, FACT_SCHEMA, Catalog, Measure
 
 
 def gate_flags(backfilled: DataFrame, dim_area: DataFrame) -> DataFrame:
@@ -39,17 +41,17 @@ def dropped_rows(backfilled: DataFrame, dim_area: DataFrame) -> DataFrame:
     return unmapped.unionByName(unregistered)
 
 
-def cleaned_measure(catalog: Catalog, source: str):
-    m = next(x for x in catalog.measures if x.source == source)
-    return clean_count(F.col("value")) if m.is_count else clean_decimal(F.col("value"), 38, 2)
+def measure_value(measure: Measure) -> Column:
+    """The landed text as the measure's fact column holds it; NULL when it is no number or does not fit."""
+    text = F.col("value")
+    return (clean_count(text) if measure.is_count else clean_decimal(text, 38, 2)).try_cast(measure.fact_type)
 
 
 def pivot_batch(kept: DataFrame, catalog: Catalog, by: list[str] | None = None) -> DataFrame:
     """Long to wide: one row per (area_code, year), each measure the maximum cleaned value.
 
-    A measure with no readable row is NULL.  Casting to the fact column type
-    is ANSI, so a count too large for its column fails the load.  ``by``
-    adds leading grouping columns, such as the run of each row.
+    A measure with no readable row is NULL.  ``by`` adds leading grouping
+    columns, such as the run of each row.
     """
     by_column = {m.fact_column: m for m in catalog.measures}
     aggs = []
@@ -58,8 +60,7 @@ def pivot_batch(kept: DataFrame, catalog: Catalog, by: list[str] | None = None)
         if m is None:
             aggs.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        cleaned = clean_count(F.col("value")) if m.is_count else clean_decimal(F.col("value"), 38, 2)
-        aggs.append(F.max(F.when(F.col("source") == m.source, cleaned)).cast(field.dataType).alias(field.name))
+        aggs.append(F.max(F.when(F.col("source") == m.source, measure_value(m))).cast(field.dataType).alias(field.name))
     return kept.groupBy(*(by or []), *FACT_KEYS).agg(*aggs)
 
 
@@ -71,12 +72,9 @@ def upsert(stored_fact: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def value_quarantine(kept: DataFrame, catalog: Catalog) -> DataFrame:
-    """Kept rows whose value cannot be read as a number, with 'null' or 'unreadable'."""
-    counts = [m.source for m in catalog.measures if m.is_count]
-    cleaned = F.when(F.col("source").isin(counts), clean_count(F.col("value")).cast("decimal(38,2)")).otherwise(
-        clean_decimal(F.col("value"), 38, 2)
-    )
-    return kept.where(cleaned.isNull()).select(
+    """Kept rows whose value cannot be read as a number that fits its column, with 'null' or 'unreadable'."""
+    unreadable = reduce(lambda a, b: a | b, [(F.col("source") == m.source) & measure_value(m).isNull() for m in catalog.measures])
+    return kept.where(unreadable).select(
         "area_code", "year", "source", "unit_id", "value",
         F.when(F.col("value").isNull(), F.lit("null")).otherwise(F.lit("unreadable")).alias("reason"),
     )

@@ -153,3 +153,19 @@ def year_over_year(fact: DataFrame, measures: list[str] = MEASURES) -> DataFrame
         F.when(F.col("prev_value") != 0, F.lit(100.0) * change.cast("double") / F.col("prev_value").cast("double"))
         .alias("pct_change"),
     )
+
+
+def gap_fill(fact: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
+    """Each area's measures for every year between known values; years without one lie on the line between their neighbours."""
+    known = fact.select("area_code", "year", *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
+        ["area_code", "year"], measures, "measure", "value").where(F.col("value").isNotNull())
+    w = Window.partitionBy("area_code", "measure").orderBy("year")
+    year = F.col("year").cast("int")
+    spans = known.select("area_code", "measure", year.alias("_from"), "value",
+                         F.lead(year).over(w).alias("_to"), F.lead("value").over(w).alias("_next"))
+    years = F.explode(F.sequence("_from", F.coalesce(F.col("_to") - 1, F.col("_from")))).alias("_year")
+    estimated = F.col("_year") > F.col("_from")
+    on_line = F.col("value") + (F.col("_next") - F.col("value")) * (F.col("_year") - F.col("_from")) / (F.col("_to") - F.col("_from"))
+    return spans.select("*", years).select(
+        "area_code", "measure", F.col("_year").cast("smallint").alias("year"),
+        F.when(estimated, on_line).otherwise(F.col("value")).alias("value"), estimated.alias("estimated"))

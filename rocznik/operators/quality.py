@@ -64,6 +64,22 @@ def foreign_key_violations(fact: DataFrame, dim_area: DataFrame, dim_year: DataF
     return no_area.select("area_code", "year", "missing").unionByName(no_year.select("area_code", "year", "missing"))
 
 
+def violation_counts(unit_map: DataFrame, dim_area: DataFrame, dim_year: DataFrame, fact: DataFrame) -> DataFrame:
+    """(name, n) with the number of bad keys and of missing foreign keys: the quick check before tables are published."""
+    def bad_keys(df: DataFrame, keys: list[str], code: str | None = None) -> DataFrame:
+        bad = reduce(lambda a, b: a | b, [F.col("_n") > 1, *[F.col(k).isNull() for k in keys]])
+        if code is not None:
+            bad = bad | (F.length(code) != 7)
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.count_if(bad).alias("n"))
+
+    tables = [bad_keys(unit_map, ["unit_id"]), bad_keys(dim_area, ["area_code"], "area_code"),
+              bad_keys(dim_year, ["year"]), bad_keys(fact, FACT_KEYS, "area_code")]
+    missing = foreign_key_violations(fact, dim_area, dim_year).agg(F.count(F.lit(1)).alias("n"))
+    total = reduce(DataFrame.unionByName, tables).agg(F.sum("n").alias("n"))
+    return total.select(F.lit("key_violations").alias("name"), "n").unionByName(
+        missing.select(F.lit("foreign_key_violations").alias("name"), "n"))
+
+
 def null_counts(fact: DataFrame) -> DataFrame:
     """Per year and measure: rows, NULL measures and their share."""
     per_year = fact.groupBy("year").agg(

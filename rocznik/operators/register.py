@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rocznik.functions import codes
 from rocznik.operators.indicators import ratio
+from rocznik.operators.joins import lookup_join
 from rocznik.operators.keys import register_codes
+from rocznik.tables import MEASURES
 
 WHITE_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
 
@@ -89,3 +91,31 @@ def report_view(fact: DataFrame, labels: DataFrame, kind_labels: Mapping[str, st
         ratio(F.col("readers"), F.col("population"), 1000.0).alias("readers_per_1000"),
         ratio(F.col("loans"), F.col("population"), 1.0).alias("loans_per_resident"),
     )
+
+
+def measure_coverage(fact: DataFrame, years: DataFrame, registry: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
+    """Per year and measure, how many registered municipalities have a value in the fact, and their share."""
+    municipalities = registry_latest(registry).where(codes.is_whole_municipality(F.col("area_code"))).select("area_code")
+    registered = municipalities.count()
+    covered = lookup_join(fact, municipalities, ["area_code"], "left_semi").groupBy("year").agg(*[F.count(m).alias(m) for m in measures])
+    counts = years.select("year").join(covered, "year", "left").select("year", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures])
+    share = F.col("covered") / F.lit(float(registered)) if registered else F.lit(None).cast("double")
+    return counts.unpivot("year", measures, "measure", "covered").select(
+        "year", "measure", F.lit(registered).cast("bigint").alias("registered"), "covered", share.alias("share"))
+
+
+def plain_name(name: Column) -> Column:
+    """A municipality's name without its kind: the text before the first ' - ' or ' (', in lower case."""
+    return F.lower(strip(F.regexp_extract(strip(name), r"(?s)^(.*?)( - | \(|$)", 1)))
+
+
+def match_dropped_units(dropped: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each unit of rows that never reached the fact, with the codes of its province that carry its name."""
+    rows = dropped.groupBy("unit_id", "unit_name").agg(F.count(F.lit(1)).alias("n"))
+    units = rows.groupBy("unit_id").agg(F.sum("n").alias("dropped_rows"))
+    names = rows.select("unit_id", F.substring("unit_id", 3, 2).alias("province"), plain_name(F.col("unit_name")).alias("_name"))
+    known = registry_latest(registry).select("province", plain_name(F.col("nazwa")).alias("_name"), "area_code").where("_name <> ''")
+    found = names.distinct().join(known, ["province", "_name"]).groupBy("unit_id").agg(
+        F.sort_array(F.collect_set("area_code")).alias("candidates"))
+    return units.join(found, "unit_id", "left").select(
+        "unit_id", "dropped_rows", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rocznik.functions import codes
@@ -30,10 +30,11 @@ def rate_series(fact: DataFrame, labels: Mapping[str, str] = codes.MUNICIPALITY_
     )
 
 
-def fit_lines(series: DataFrame, x: str = "year", y: str = "rate", by: str = "grp") -> DataFrame:
+def fit_lines(series: DataFrame, x: str = "year", y: str = "rate", by: str | list[str] = "grp") -> DataFrame:
     """Ordinary least-squares line of ``y`` on ``x`` per group; NULL with fewer than two distinct x."""
+    by = [by] if isinstance(by, str) else by
     pts = series.where(F.col(y).isNotNull())
-    agg = pts.groupBy(by).agg(
+    agg = pts.groupBy(*by).agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct(x).alias("_xs"),
         F.min(x).alias("first_year"), F.max(x).alias("last_year"),
@@ -42,7 +43,7 @@ def fit_lines(series: DataFrame, x: str = "year", y: str = "rate", by: str = "gr
     )
     has_line = F.col("_xs") >= 2
     return agg.select(
-        by, "points", "first_year", "last_year",
+        *by, "points", "first_year", "last_year",
         F.when(has_line, F.col("_slope")).alias("slope"), F.when(has_line, F.col("_intercept")).alias("intercept"),
     )
 
@@ -76,3 +77,34 @@ def readership_model(fact: DataFrame, until: int = 2030) -> DataFrame:
         F.lit(until).cast("smallint").alias("horizon"),
         (F.col("intercept") + F.col("slope") * F.lit(float(until))).alias("forecast_at_horizon"),
     )
+
+
+def province_lines(fact: DataFrame, until: int = 2030, whole: str = "all") -> DataFrame:
+    """Trend line of each province, as a whole and per municipality type, with its forecast for ``until``."""
+    rows = counted_rows(fact).select(
+        codes.province(F.col("area_code")).alias("province"), codes.municipality_type(F.col("area_code")).alias("_type"),
+        "year", "readers", "population")
+    sums = rows.groupingSets([["province", "_type", "year"], ["province", "year"]], "province", "_type", "year").agg(
+        F.grouping_id().alias("_gid"), ratio(F.sum("readers"), F.sum("population"), 1000.0).alias("rate"))
+    series = sums.withColumn("grp", F.when(F.col("_gid") == 0, F.col("_type")).otherwise(F.lit(whole)))
+    return fit_lines(series, by=["province", "grp"]).withColumn(
+        "forecast", F.col("intercept") + F.col("slope") * F.lit(float(until)))
+
+
+def backtest(series: DataFrame, min_points: int = 10, x: str = "year", y: str = "rate", by: str = "grp") -> DataFrame:
+    """Forecast error by number of years ahead, over every cut of the series with ``min_points`` or more points.
+
+    The line of each cut is fitted on the points up to it: a running regression
+    over the ordered series, which reads each point once instead of fitting
+    every cut anew.  It then predicts every later point of its group.
+    """
+    points = series.where(F.col(y).isNotNull()).select(by, F.col(x).cast("int").alias(x), y)
+    so_far = Window.partitionBy(by).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = points.select(
+        by, F.col(x).alias("_cut"), F.count(F.lit(1)).over(so_far).alias("_n"),
+        F.regr_slope(F.col(y), F.col(x).cast("double")).over(so_far).alias("_slope"),
+        F.regr_intercept(F.col(y), F.col(x).cast("double")).over(so_far).alias("_intercept"),
+    ).where((F.col("_n") >= min_points) & F.col("_slope").isNotNull())
+    error = F.col("_intercept") + F.col("_slope") * F.col(x) - F.col(y)
+    return cuts.join(points, by).where(F.col(x) > F.col("_cut")).groupBy(by, (F.col(x) - F.col("_cut")).alias("horizon")).agg(
+        F.count(F.lit(1)).alias("predictions"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("mean_error"))

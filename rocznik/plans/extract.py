@@ -1,21 +1,21 @@
 """The extract: landed pages of complete crawls become per-measure datasets.
 
-Pages are parsed once; their link metadata (without bodies) is walked to a
-verdict per crawl, and only pages on the walk of a complete crawl of a
-catalogued variable are flattened.  Each measure's rows are written as its
-own dataset under the landing folder (a ``file_stem=<stem>`` partition),
-replacing only the measures written in this run.
+The links between pages (without bodies) are walked to a verdict per crawl, and
+all pages of the complete crawls of catalogued variables are flattened.  Each
+measure's rows are written as its own dataset under the landing folder (a
+``file_stem=<stem>`` partition), replacing only the measures written in this run.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rocznik.operators.chains import chain_audit
+from rocznik.operators.joins import fits_broadcast, lookup_join
 from rocznik.plans.steps import materialise
 from rocznik.sources import pages as page_src
 from rocznik.tables import Catalog
@@ -56,39 +56,58 @@ def extract(spark: SparkSession, api_pages: DataFrame, catalog: Catalog, run_dir
     The rows are materialised in ``run_dir``; unreadable pages are written
     beside them as a quarantine.
     """
-    parsed, links, audit, positions = crawl_walk(spark, api_pages, run_dir, resume)
+    _, links, audit, _ = crawl_walk(spark, api_pages, run_dir, resume)
     materialise(spark, run_dir, "unreadable_pages", lambda: page_src.unreadable(api_pages), resume)
     complete = audit.where((F.col("verdict") == "complete") & F.col("variable_id").isin(catalog.variable_ids))
-    on_walk = positions.join(complete.select("crawl"), "crawl", "left_semi")
-    chosen = page_src.distinct_urls(parsed).join(on_walk.select("crawl", "url"), ["crawl", "url"], "left_semi")
+    # Pages are chosen by id before they are parsed, so no parsed document is shuffled.
+    chosen = links.join(F.broadcast(complete.select("crawl")) if fits_broadcast(complete) else complete.select("crawl"),
+                        "crawl", "left_semi").select("page_id")
 
     def rows() -> DataFrame:
-        flat = page_src.flatten(chosen, ["variable_id"])
+        flat = page_src.flatten(page_src.parse_pages(lookup_join(api_pages, chosen, ["page_id"], "left_semi")), ["variable_id"])
         scoped = page_src.in_scope(flat, catalog.variable_ids, first_year)
         return page_src.with_anchor_codes(scoped, catalog.anchor.variable_id).select(EXTRACT_COLUMNS)
 
     return materialise(spark, run_dir, "extracted", rows, resume), audit
 
 
-def write_landing(rows: DataFrame, catalog: Catalog, landing_dir: str) -> list[str]:
-    """Write each variable's rows as its measure's dataset; returns the stems written.
+def stem_of(catalog: Catalog) -> Column:
+    """The dataset name of each catalogued variable id."""
+    stems = F.create_map(*[x for m in catalog.measures for x in (F.lit(m.variable_id), F.lit(m.file_stem))])
+    return stems[F.col("variable_id")]
+
 
-    Only partitions present in ``rows`` are replaced (dynamic overwrite), so a
-    variable without rows keeps its previous dataset.
+def replace_datasets(rows: DataFrame, landing_dir: str, stems: list[str]) -> None:
+    """Replace the datasets named in ``stems`` by the rows of their ``file_stem``; other datasets stay.
+
+    A dataset without rows becomes an empty one.  Rows are dealt out by
+    measure, and Spark splits a large measure over as many tasks as its size
+    asks for, so no task writes more than one portion.
     """
-    stems = F.create_map(*[x for m in catalog.measures for x in (F.lit(m.variable_id), F.lit(m.file_stem))])
-    tagged = rows.withColumn("file_stem", stems[F.col("variable_id")])
-    written = [r.file_stem for r in tagged.select("file_stem").distinct().collect()]
-    (tagged.repartition("file_stem").write.mode("overwrite")
+    (rows.hint("rebalance", "file_stem").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_stem").parquet(landing_dir))
-    return sorted(written)
+    filled = {r.file_stem for r in rows.select("file_stem").distinct().collect()}
+    for stem in sorted(set(stems) - filled):
+        rows.drop("file_stem").limit(0).coalesce(1).write.mode("overwrite").parquet(dataset_path(landing_dir, stem))
+
+
+def dataset_path(landing_dir: str, stem: str) -> str:
+    return os.path.join(landing_dir, f"file_stem={stem}")
+
+
+def write_landing(rows: DataFrame, audit: DataFrame, catalog: Catalog, landing_dir: str) -> list[str]:
+    """Write the dataset of every measure with a complete crawl, also where it has no row in scope; returns their names."""
+    complete = audit.where("verdict = 'complete'").select("variable_id").distinct().where(F.col("variable_id").isin(catalog.variable_ids))
+    stems = sorted(catalog.by_variable(r.variable_id).file_stem for r in complete.collect())
+    replace_datasets(rows.withColumn("file_stem", stem_of(catalog)), landing_dir, stems)
+    return stems
 
 
 def read_landing(spark: SparkSession, landing_dir: str, stems: list[str]) -> DataFrame:
     """The landed datasets of the given measures, with their ``file_stem``."""
     if not stems:
         return spark.createDataFrame([], LANDED_SCHEMA)
-    paths = [os.path.join(landing_dir, f"file_stem={s}") for s in stems]
+    paths = [dataset_path(landing_dir, s) for s in stems]
     return spark.read.schema(LANDED_SCHEMA).option("basePath", landing_dir).parquet(*paths)
 
 

@@ -13,8 +13,10 @@ touches.  So the state after run r can be stated without a loop:
   row of a key is the batch row of the latest run that touched it, else the
   stored row.
 
-One pass over all runs' rows gives the final tables and, by exploding each
-row over the runs it is valid for, the tables as of every run.
+One pass over all runs' rows gives the final tables and their history: map,
+areas and years with the run that brought each row, and every state of every
+fact row with the runs it stood for.  ``as_of`` reads the tables as they stood
+after any run from these.
 """
 
 from __future__ import annotations
@@ -29,22 +31,15 @@ from rocznik.operators.joins import lookup_join
 from rocznik.operators.keys import code_present, register_codes
 from rocznik.functions.cleaning import year_int
 from rocznik.operators.staging import source_tag
-from rocznik.operators.quality import foreign_key_violations, warehouse_key_check
+from rocznik.operators.quality import violation_counts
 from rocznik.plans.refresh import CheckFailed, Warehouse, published_warehouse
-from rocznik.plans.steps import materialise, path_exists, read_manifest, write_manifest
-from rocznik.tables import FACT_KEYS, FACT_SCHEMA, Catalog
-
-MEASURE_COLUMNS = [f.name for f in FACT_SCHEMA.fields[2:]]
-
-
-def _runs_from(start: str, runs: list[int]):
-    """The applied runs at or after the run in column ``start``."""
-    return F.filter(F.array(*[F.lit(r) for r in runs]), lambda r: r >= F.col(start))
+from rocznik.plans.steps import materialise, path_exists, read_manifest, together, write_manifest
+from rocznik.tables import FACT_KEYS, MEASURES, Catalog
 
 
 def load_runs(spark: SparkSession, observations: DataFrame, catalog: Catalog, registry: DataFrame,
               stored: Warehouse, runs: list[int], out_dir: str, resume: bool = True) -> Warehouse:
-    """Apply ``runs`` in ascending order on top of ``stored``; writes final and as-of tables to ``out_dir``.
+    """Apply ``runs`` in ascending order on top of ``stored``; writes final tables and their history to ``out_dir``.
 
     The final tables are checked and the folder is published with a manifest;
     a folder already published is read back instead of loaded again.
@@ -73,53 +68,45 @@ def load_runs(spark: SparkSession, observations: DataFrame, catalog: Catalog, re
         resume,
     )
     mapped = mapping.select("unit_id", F.col("area_code").alias("_mapped"), F.col("since").alias("_since"))
-    backfilled = lookup_join(staged, mapped, ["unit_id"], "left").select(
-        "run_id", "unit_id", "unit_name", "year", "value", "source",
-        F.coalesce(
-            F.col("area_code"),
-            F.when(F.col("_since").isNull() | (F.col("_since") <= F.col("run_id")), F.col("_mapped")),
-        ).alias("area_code"),
+    backfilled = materialise(
+        spark, out_dir, "backfilled",
+        lambda: lookup_join(staged, mapped, ["unit_id"], "left").select(
+            "run_id", "unit_id", "year", "value", "source",
+            F.coalesce(
+                F.col("area_code"),
+                F.when(F.col("_since").isNull() | (F.col("_since") <= F.col("run_id")), F.col("_mapped")),
+            ).alias("area_code"),
+        ),
+        resume,
     )
 
-    known = stored.dim_area.select("area_code").unionByName(register_codes(registry).select("area_code")).distinct()
-    kept = lookup_join(backfilled.where(code_present()), known, ["area_code"], "left_semi")
+    # Area codes and staged years with the run that first brought them; NULL for those stored before.
+    registered = register_codes(registry).select("area_code").distinct()
+    observed = backfilled.where(F.col("area_code").isNotNull()).groupBy("area_code").agg(F.min("run_id").alias("since"))
+    new_years = staged.where(F.col("year").isNotNull()).groupBy("year").agg(F.min("run_id").alias("since"))
+    areas, years = together(
+        spark,
+        lambda: materialise(spark, out_dir, "areas", lambda: _with_since(
+            stored.dim_area, observed.join(registered, "area_code", "left_semi"), "area_code"), resume),
+        lambda: materialise(spark, out_dir, "years", lambda: _with_since(stored.dim_year, new_years, "year"), resume),
+    )
+    kept = lookup_join(backfilled.where(code_present()), areas.select("area_code"), ["area_code"], "left_semi")
     batches = materialise(
         spark, out_dir, "batches",
         lambda: fact_ops.pivot_batch(kept.withColumnRenamed("run_id", "_run"), catalog, ["_run"])
         .withColumnRenamed("_run", "run_id"),
         resume,
     )
-
-    # Area codes first observed per run, and staged years first seen per run.
-    reg = register_codes(registry).select("area_code").distinct()
-    observed = backfilled.where(F.col("area_code").isNotNull()).groupBy("area_code").agg(F.min("run_id").alias("since"))
-    new_areas = observed.join(reg, "area_code", "left_semi").join(stored.dim_area.select("area_code"), "area_code", "left_anti")
-    new_years = (staged.where(F.col("year").isNotNull()).groupBy("year").agg(F.min("run_id").alias("since"))
-                 .join(stored.dim_year.select("year"), "year", "left_anti"))
-
-    # Tables as of every applied run.
-    snapshot_dir = os.path.join(out_dir, "as_of_run")
-    valid = F.explode(_runs_from("since", runs)).alias("as_of_run")
-    materialise(spark, snapshot_dir, "unit_map", lambda: mapping.select(
-        "unit_id", "area_code", F.explode(F.when(F.col("since").isNull(), F.array(*[F.lit(r) for r in runs]))
-                                          .otherwise(_runs_from("since", runs))).alias("as_of_run")), resume)
-    materialise(spark, snapshot_dir, "dim_area", lambda: stored.dim_area.select(
-        "area_code", F.explode(F.array(*[F.lit(r) for r in runs])).alias("as_of_run"))
-        .unionByName(new_areas.select("area_code", valid)), resume)
-    materialise(spark, snapshot_dir, "dim_year", lambda: stored.dim_year.select(
-        "year", F.explode(F.array(*[F.lit(r) for r in runs])).alias("as_of_run"))
-        .unionByName(new_years.select("year", valid)), resume)
-    materialise(spark, snapshot_dir, "fact", lambda: _fact_snapshots(stored.fact, batches, runs), resume)
-
-    final = Warehouse(
-        unit_map=materialise(spark, out_dir, "unit_map", lambda: mapping.select("unit_id", "area_code"), resume),
-        dim_area=materialise(spark, out_dir, "dim_area", lambda: stored.dim_area.select("area_code")
-                             .unionByName(new_areas.select("area_code")), resume),
-        dim_year=materialise(spark, out_dir, "dim_year", lambda: stored.dim_year.select("year")
-                             .unionByName(new_years.select("year")).orderBy("year"), resume),
-        fact=materialise(spark, out_dir, "fact", lambda: _final_fact(stored.fact, batches), resume,
-                         ["year", "area_code"]),
-    )
+    states = materialise(spark, out_dir, "fact_states", lambda: fact_states(stored.fact, batches), resume)
+
+    final = Warehouse(*together(
+        spark,
+        lambda: materialise(spark, out_dir, "unit_map", lambda: mapping.select("unit_id", "area_code"), resume),
+        lambda: materialise(spark, out_dir, "dim_area", lambda: areas.select("area_code"), resume),
+        lambda: materialise(spark, out_dir, "dim_year", lambda: years.select("year").orderBy("year"), resume),
+        lambda: materialise(spark, out_dir, "fact", lambda: states.where("until_run IS NULL").select(FACT_KEYS + MEASURES),
+                            resume, ["year", "area_code"]),
+    ))
     figures = check_figures(final)
     if figures.get("key_violations") or figures.get("foreign_key_violations"):
         raise CheckFailed(f"load of runs {runs} in {out_dir}: {figures}")
@@ -127,6 +114,26 @@ def load_runs(spark: SparkSession, observations: DataFrame, catalog: Catalog, re
     return final
 
 
+def _with_since(stored: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Stored keys with a NULL ``since``, and the found ones that are not stored."""
+    return stored.select(key, F.lit(None).cast("int").alias("since")).unionByName(
+        found.select(key, "since").join(stored.select(key), key, "left_anti"))
+
+
+def as_of(spark: SparkSession, out_dir: str, run_id: int | None) -> Warehouse:
+    """The tables in ``out_dir`` as they stood after the load of ``run_id``; None means before the first load."""
+    table = lambda name: spark.read.parquet(os.path.join(out_dir, name))
+    there = lambda since: F.col(since).isNull() if run_id is None else F.col(since).isNull() | (F.col(since) <= run_id)
+    states = table("fact_states").where(there("since_run"))
+    stands = F.col("until_run").isNull() | (F.lit(True) if run_id is None else F.col("until_run") > run_id)
+    return Warehouse(
+        table("mapping").where(there("since")).select("unit_id", "area_code"),
+        table("areas").where(there("since")).select("area_code"),
+        table("years").where(there("since")).select("year"),
+        states.where(stands).select(FACT_KEYS + MEASURES),
+    )
+
+
 def conform_with_runs(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Catalogued rows in the staging schema, with their run_id."""
     anchor = catalog.anchor.variable_id
@@ -141,38 +148,24 @@ def conform_with_runs(rows: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _final_fact(stored_fact: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each key's row from the latest run that touched it, else the stored row."""
-    latest = batches.groupBy(*FACT_KEYS).agg(
-        F.max_by(F.struct(*MEASURE_COLUMNS), F.col("run_id")).alias("_m"))
-    rows = latest.select(*FACT_KEYS, *[F.col(f"_m.{m}").alias(m) for m in MEASURE_COLUMNS])
-    return fact_ops.upsert(stored_fact, rows)
-
-
-def _fact_snapshots(stored_fact: DataFrame, batches: DataFrame, runs: list[int]) -> DataFrame:
-    """The fact as of every applied run, with ``as_of_run``.
+def fact_states(stored_fact: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every state of every fact row, with the run that brought it and the run that replaced it.
 
-    A batch row holds from its run until the next run touching the same key;
-    a stored row holds until the first run touching its key.
+    A row stored before the first run has a NULL ``since_run``; a state that
+    still stands has a NULL ``until_run``.  A run that leaves all measures of a
+    key as they were starts no new state.  A key has at most one row for each
+    run, so no window holds more rows than there are runs.
     """
-    w = Window.partitionBy(*FACT_KEYS).orderBy("run_id")
-    spans = batches.withColumn("_until", F.lead("run_id").over(w))
-    in_span = F.filter(_runs_from("run_id", runs), lambda r: F.col("_until").isNull() | (r < F.col("_until")))
-    from_batches = spans.select(*FACT_KEYS, *MEASURE_COLUMNS, F.explode(in_span).alias("as_of_run"))
-    first_touch = batches.groupBy(*FACT_KEYS).agg(F.min("run_id").alias("_first"))
-    stored = stored_fact.select(*FACT_KEYS, *MEASURE_COLUMNS).join(first_touch, FACT_KEYS, "left")
-    before = F.filter(F.array(*[F.lit(r) for r in runs]), lambda r: F.col("_first").isNull() | (r < F.col("_first")))
-    from_stored = stored.select(*FACT_KEYS, *MEASURE_COLUMNS, F.explode(before).alias("as_of_run"))
-    return from_batches.unionByName(from_stored)
+    rows = stored_fact.select(*FACT_KEYS, F.lit(None).cast("int").alias("since_run"), *MEASURES).unionByName(
+        batches.select(*FACT_KEYS, F.col("run_id").alias("since_run"), *MEASURES))
+    in_time = Window.partitionBy(*FACT_KEYS).orderBy(F.col("since_run").asc_nulls_first())
+    measures = F.struct(*MEASURES)
+    starts = rows.withColumn("_before", F.lag(measures).over(in_time)).where(~measures.eqNullSafe(F.col("_before")))
+    return starts.withColumn("until_run", F.lead("since_run").over(in_time)).select(
+        *FACT_KEYS, "since_run", "until_run", *MEASURES)
 
 
 def check_figures(w: Warehouse) -> dict:
     """Fact rows and key and foreign key violations of a warehouse, in one job."""
-    parts = [
-        w.fact.groupBy(F.lit("fact_rows").alias("name")).agg(F.count(F.lit(1)).alias("n")),
-        warehouse_key_check(w.unit_map, w.dim_area, w.dim_year, w.fact)
-        .groupBy(F.lit("key_violations").alias("name")).agg(F.count(F.lit(1)).alias("n")),
-        foreign_key_violations(w.fact, w.dim_area, w.dim_year)
-        .groupBy(F.lit("foreign_key_violations").alias("name")).agg(F.count(F.lit(1)).alias("n")),
-    ]
-    return {r.name: r.n for r in parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()}
+    rows = w.fact.groupBy(F.lit("fact_rows").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    return {r.name: r.n for r in rows.unionByName(violation_counts(w.unit_map, w.dim_area, w.dim_year, w.fact)).collect()}

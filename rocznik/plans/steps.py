@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -63,3 +67,62 @@ def read_manifest(spark: SparkSession, run_dir: str, name: str) -> dict | None:
         return None
     rows = spark.read.text(path).collect()
     return json.loads(rows[0].value) if rows else None
+
+
+def together(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run steps that do not depend on each other at the same time, so a small one never waits for a large one."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
+class CommitLog:
+    """An append-only log of JSON records under one folder.
+
+    Each record is a file of its own, which the file system shows whole or not
+    at all, so appending a record is the one atomic act that publishes what it
+    names.  An attempt that dies before leaves the log as it was.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder, self.schema = spark, folder, schema
+
+    def append(self, record: dict) -> None:
+        self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.mode(
+            "append").text(self.folder)
+
+    def read(self) -> DataFrame:
+        """All records; empty when nothing was ever published."""
+        if not path_exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).json(self.folder)
+
+
+class VersionedTable:
+    """A named table that is replaced as a whole: readers see the old version or the new one, never a part of either."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.log = CommitLog(spark, os.path.join(folder, "published"), "version INT, path STRING, report STRING")
+
+    def _last(self):
+        return self.log.read().orderBy(F.col("version").desc()).first()
+
+    def replace(self, rows: DataFrame, report: Callable[[DataFrame], dict] = lambda written: {}) -> DataFrame:
+        """Write ``rows`` as the next version and publish it with what ``report`` makes of the written rows."""
+        last = self._last()
+        path = os.path.join(self.folder, uuid.uuid4().hex)
+        rows.write.parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        self.log.append({"version": last.version + 1 if last else 1, "path": path, "report": json.dumps(report(written))})
+        return written
+
+    def read(self) -> DataFrame | None:
+        last = self._last()
+        return self.spark.read.parquet(last.path) if last else None
+
+    def report(self) -> dict | None:
+        """What the latest replacement reported."""
+        last = self._last()
+        return json.loads(last.report) if last else None

@@ -38,12 +38,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``crawl``, ``readable``, the parsed document ``doc`` and ``next_url``.
 
     ``next_url`` is NULL when links.next is absent, null, empty or the body
-    is not valid JSON.
+    is not valid JSON.  Of repeated keys the last one counts.
     """
-    # Inside brackets, text after a valid document makes the whole body invalid.
-    whole = F.try_parse_json(F.concat(F.lit("["), quote_val_numbers(F.col("body")), F.lit("]")))
-    one = F.size(F.try_variant_get(whole, "$", "array<variant>")) == 1
-    doc = F.when(one, F.try_variant_get(whole, "$[0]", "variant"))
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first document.  So the body is put into an array, followed by its own hash: only when
+    # the body is exactly one document does the array hold two elements, the second being the hash.
+    mark = F.sha2("body", 256)
+    whole = F.try_parse_json(F.concat(F.lit("["), quote_val_numbers(F.col("body")), F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.size(F.try_variant_get(whole, "$", "array<variant>")) == 2) & (F.try_variant_get(whole, "$[1]", "string") == mark)
+    doc = F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
     parsed = pages.withColumn("crawl", crawl_of(F.col("url"))).withColumn("doc", doc)
     nxt = F.try_variant_get(F.col("doc"), "$.links.next", "string")
     return parsed.withColumn("readable", F.col("doc").isNotNull()).withColumn(

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "observations", "api_pages", "registry", "measure_catalog",
-    "stored_unit_map", "stored_area", "stored_year", "stored_fact",
+    "stored_unit_map", "stored_area", "stored_year", "stored_fact", "unit_codes",
 ]
 
 
