@@ -56,9 +56,11 @@ def materialise(
 
 def write_manifest(spark: SparkSession, run_dir: str, name: str, record: dict) -> None:
     """Write a one-line JSON record (``_manifest`` marks a published run)."""
-    spark.createDataFrame([(json.dumps(record, sort_keys=True, default=str),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(os.path.join(run_dir, name))
+    _one_line(spark, record).write.mode("overwrite").text(os.path.join(run_dir, name))
+
+
+def _one_line(spark: SparkSession, record: dict) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(F.lit(json.dumps(record, sort_keys=True, default=str)).alias("value"))
 
 
 def read_manifest(spark: SparkSession, run_dir: str, name: str) -> dict | None:
@@ -69,7 +71,7 @@ def read_manifest(spark: SparkSession, run_dir: str, name: str) -> dict | None:
     return json.loads(rows[0].value) if rows else None
 
 
-def together(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+def together(spark: SparkSession, *steps: Callable) -> list:
     """Run steps that do not depend on each other at the same time, so a small one never waits for a large one."""
     if len(steps) == 1:
         return [steps[0]()]
@@ -89,8 +91,7 @@ class CommitLog:
         self.spark, self.folder, self.schema = spark, folder, schema
 
     def append(self, record: dict) -> None:
-        self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.mode(
-            "append").text(self.folder)
+        _one_line(self.spark, record).write.mode("append").text(self.folder)
 
     def read(self) -> DataFrame:
         """All records; empty when nothing was ever published."""

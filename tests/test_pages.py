@@ -6,9 +6,11 @@ import datetime as dt
 import json
 import random
 
-from rocznik.operators.chains import chain_audit
-from rocznik.plans.extract import page_links
+from rocznik.operators.chains import chain_audit, open_jumps, successors
+from rocznik.plans.extract import dataset_path, extract, page_links, write_landing
 from rocznik.sources import pages as page_src
+from rocznik.tables import load_catalog
+from tests.support import data_dir
 
 PAGE_SCHEMA = "page_id bigint, variable_id int, page_no int, url string, body string, fetched_at timestamp"
 T0 = dt.datetime(2025, 12, 17, 1, 0)
@@ -116,3 +118,31 @@ def test_chain_walk_matches_plain_walk(spark):
     for r in positions.collect():
         got_pos.setdefault(r.crawl, {})[r.url] = r.position
     assert {c: got_pos.get(c, {}) for c in want} == {c: w[3] for c, w in want.items()}
+
+
+def test_only_a_whole_json_document_is_readable(spark):
+    """Broken bodies are made up for the test."""
+    bodies = {'{"results":[]}]': False, "{}] junk": False, "1],[2": False, '{"a":1,"a":2}': True, "{}": True, " [1, 2] ": True,
+              "": False, "1, 2": False, '{"results":[]} {}': False, "null": True, '{"results": [}': False}
+    pages = spark.createDataFrame([(i, 1, 1, _url(0, i), b, T0) for i, b in enumerate(bodies)], PAGE_SCHEMA)
+    assert [r.readable for r in page_src.scan(pages).orderBy("page_id").collect()] == list(bodies.values())
+
+
+def test_pages_whose_walk_has_ended_leave_the_joins(spark):
+    chain = [(0, _url(0, i), True, _url(0, i + 1) if i < 6 else None) for i in range(1, 7)]
+    succ = successors(spark.createDataFrame(chain, "crawl bigint, url string, readable boolean, next_url string"))
+    assert [jump.count() for jump in open_jumps(succ, 9)] == [5, 4, 2, 0]
+
+
+def test_every_page_of_a_complete_crawl_is_extracted(spark, tmp_path):
+    """A page that no link reaches belongs to its crawl; a complete crawl without rows in scope empties its dataset."""
+    catalog = load_catalog(spark, data_dir("sf0.001"))
+    body = lambda year: json.dumps({"results": [{"id": "000200008021", "name": "A", "values": [{"year": year, "val": 1}]}]})
+    ids = catalog.variable_ids
+    pages = spark.createDataFrame([(1, ids[0], 1, _url(0, 1), body(2020), T0), (2, ids[0], 2, _url(0, 2), body(2021), T0),
+                                   (3, ids[1], 1, _url(1, 1), body(1990), T0)], PAGE_SCHEMA)
+    rows, audit = extract(spark, pages, catalog, str(tmp_path / "run"))
+    assert sorted((r.variable_id, r.year) for r in rows.collect()) == [(ids[0], 2020), (ids[0], 2021)]
+    stems = write_landing(rows, audit, catalog, str(tmp_path / "landing"))
+    assert stems == sorted(catalog.by_variable(v).file_stem for v in ids[:2])
+    assert spark.read.parquet(dataset_path(str(tmp_path / "landing"), catalog.by_variable(ids[1]).file_stem)).count() == 0

@@ -56,3 +56,9 @@ def test_pivot_shuffles_once(spark):
     tree = plan.split("\n\n")[0]
     assert tree.count("Exchange (") == 1
     assert tree.count("HashAggregate (") == 2 and "hashpartitioning(area_code" in plan
+
+
+@pytest.mark.parametrize("job", ["fact_pivot", "fact_key_gate", "spot_check", "refresh_dropped_rows"])
+def test_jobs_after_the_backfill_do_not_scan_the_landing_again(spark, job):
+    plan = plan_of(JOBS[job](spark, data_dir("sf0.001")))
+    assert "observations.parquet" not in plan and "backfilled" in plan
