@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rocznik.llm.decontamination import benchmark_matches
 from rocznik.llm.embedding_links import embedding_links
 from rocznik.llm.license_scan import license_matches
 from rocznik.llm.ngram_scoring import score_texts
@@ -21,6 +22,7 @@ from rocznik.llm.repeated_passages import without_repeats
 from rocznik.llm.secret_scan import PATTERNS as SECRETS, secret_spans
 from rocznik.llm.segmentation import decoded, encoded
 from rocznik.llm.simhash import near_duplicates
+from rocznik.llm.source_divergence import source_divergence
 from rocznik.llm.spans import spans_text
 from rocznik.llm.storage import find_package
 from rocznik.tables import read_table
@@ -104,3 +106,15 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def training_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 2048 tokens."""
     return packed_sequences(_documents(spark, base), tokenizer_file("word_bpe_49k.json"))
+
+
+def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document stand in passages of ten words that a benchmark item has too, and in which items."""
+    found = benchmark_matches(_documents(spark, base), read_table(spark, base, "benchmark"), window=10, with_text=False)
+    return found.select("doc_id", "n_words", "n_hit", _size(F.col("items")).alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "longest")
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's words differ from those of every other source of its language, and which terms it prefers."""
+    return source_divergence(_documents(spark, base), min_docs=3, top_terms=200)

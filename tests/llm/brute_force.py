@@ -163,3 +163,70 @@ def check_packing(docs: list[tuple], pieces: list, tokenizer) -> float:
         assert [p.offset for p in parts] == [0, *np.cumsum([p.length for p in parts])[:-1]] and size <= 2048
         used, padded = used + size, padded + (size if size & (size - 1) == 0 else 2048)
     return 1 - used / max(padded, 1)
+
+
+def overlap_rows(docs: list[tuple], items: list[tuple], window: int = 10) -> list[tuple]:
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+    windows = defaultdict(set)
+    for key, text in items:
+        words = split(text)
+        size = min(window, len(words))
+        for i in range(len(words) - size + 1 if words else 0):
+            windows[tuple(words[i : i + size])].add(str(key) if key is not None else "")
+    out = []
+    for key, text in docs:
+        words, hit, found = split(text), set(), set()
+        for size in {len(w) for w in windows}:
+            for i in range(len(words) - size + 1):
+                if (w := tuple(words[i : i + size])) in windows:
+                    hit.update(range(i, i + size))
+                    found |= windows[w]
+        out.append((key, len(words), len(hit), len(found), digest(",".join(sorted(found))), bool(hit)))
+    return out
+
+
+def divergence_rows(docs: list[tuple]) -> list[tuple]:
+    """docs of (text, lang, source)."""
+    in_docs, counts = defaultdict(Counter), {}
+    for text, lang, source in docs:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+        in_docs[lang or ""].update(set(terms))
+        counts.setdefault((lang or "", source or ""), Counter()).update(terms)
+    out = []
+    for lang in in_docs:
+        kept = [t for t, n in in_docs[lang].items() if n >= 3]
+        groups = {source: c for (of, source), c in counts.items() if of == lang}
+
+        def chances(c: Counter) -> dict:
+            total = sum(c[t] for t in kept) + len(kept)
+            return {t: 1 + 10**9 * (c[t] + 1) // total for t in kept}
+
+        p, q = {source: chances(c) for source, c in groups.items()}, chances(sum(groups.values(), Counter()))
+        price = lambda a, b: (a - b) ** 2 // b
+        for source in groups:
+            pairs = [(-sum(price(p[source][t], p[other][t]) for t in kept), other) for other in groups if other != source]
+            terms = [(-price(p[source][t], q[t]), t) for t in kept if groups[source][t] and p[source][t] > q[t]]
+            for part, rows in (("pair", sorted(pairs)), ("term", sorted(terms, key=lambda r: (r[0], r[1].encode()))[:200])):
+                out += [(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(rows, 1)]
+    return out
+
+
+def trie_rows(conversations: list[tuple]) -> list[tuple]:
+    """conversations of (conv_id, [(role, text), ...])."""
+    members, ends = defaultdict(list), defaultdict(list)
+    for key, turns in conversations:
+        turns = tuple((role or "", text or "") for role, text in turns)
+        for d in range(len(turns) + 1):
+            members[turns[:d]].append(key)
+        ends[turns].append(key)
+    children = defaultdict(list)
+    for node in members:
+        if node:
+            children[node[:-1]].append(node)
+    below = {}
+    for node in sorted(members, key=len, reverse=True):
+        own = (len(members[node]) - 1) * len(node[-1][1].encode()) if node else 0
+        parts = [below[c] for c in children[node]]
+        below[node] = (sum(p[0] for p in parts) or 1, own + sum(p[1] for p in parts))
+    return [(min(keys), len(node), min(members[node[:-1]]) if node else None, len(keys), len(children[node]), *below[node],
+             digest(",".join(map(str, sorted(ends[node]))))) for node, keys in members.items()]
