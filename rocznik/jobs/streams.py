@@ -58,5 +58,4 @@ def landing_stream_refresh(spark: SparkSession, base: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "landing_stream_refresh")
     loader = RunLoader(spark, load_catalog(spark, base), read_table(spark, base, "registry"),
                        stored_warehouse_in(spark, base), out_dir)
-    stream_landing.refresh_stream(table_stream(spark, base, "observations"), loader, os.path.join(out_dir, "stream"))
-    return loader.current().fact
+    return stream_landing.refresh_stream(table_stream(spark, base, "observations"), loader, os.path.join(out_dir, "stream")).fact

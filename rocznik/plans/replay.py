@@ -9,6 +9,7 @@ so a restarted replay skips runs already loaded and repeats none.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,13 @@ class RunLoader:
             "overwrite").parquet(os.path.join(self.applied_dir, f"load=runs-{todo[0]}-{todo[-1]}"))
         return result
 
+    def with_open_runs(self, run_ids: list[int], observations: DataFrame) -> Warehouse:
+        """The tables as they would be if the given runs were complete; nothing is recorded, so their missing rows can still come."""
+        if not run_ids:
+            return self.current()
+        return load_runs(self.spark, observations, self.catalog, self.registry, self.current(), run_ids,
+                         os.path.join(self.out_dir, "open_runs", uuid.uuid4().hex))
+
 
 def replay(spark: SparkSession, observations: DataFrame, catalog: Catalog, registry: DataFrame,
            stored: Warehouse, out_dir: str) -> Warehouse:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from rocznik.operators import landing
 from rocznik.operators.landing import DEDUP_COLUMNS, KEY
+from rocznik.plans.refresh import Warehouse
 from rocznik.streaming.logs import BatchLog, latest_per_key, run_until_caught_up
 from rocznik.tables import Catalog
 
@@ -168,15 +169,17 @@ def revisions_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- warehouse load per completed run ------------------------------------------------
 
-def refresh_stream(stream: DataFrame, loader, out_dir: str) -> None:
-    """Load each fetch run once all its rows have arrived, in run order, exactly once.
+def refresh_stream(stream: DataFrame, loader, out_dir: str) -> Warehouse:
+    """Load each fetch run once all its rows have arrived, in run order, exactly once; returns the tables.
 
     Runs land one after another, so a run counts as complete once rows of a
-    later run arrive; the runs still open when the input is exhausted are
-    loaded at the end.  Runs that become complete in the same batch are
-    loaded together in one set-based pass, in run order.  Rows are buffered per batch until their run is
-    loaded; rows that arrive for a run already loaded are logged as late and
-    ignored.
+    later run arrive.  Runs that become complete in the same batch are loaded
+    together in one set-based pass.  Rows are buffered per batch until their
+    run is loaded; rows that arrive for a run already loaded are logged as late
+    and ignored.  The newest run stays open when the input is exhausted: the
+    tables returned include what has landed of it, but it is recorded as loaded
+    only when a later start finds rows of the next run, so none of its rows is
+    lost if they land in parts.
     """
     buffer = BatchLog(os.path.join(out_dir, "buffer"), stream.schema)
     late = BatchLog(os.path.join(out_dir, "late_rows"), stream.schema)
@@ -187,10 +190,8 @@ def refresh_stream(stream: DataFrame, loader, out_dir: str) -> None:
         return sorted(r.run_id for r in rows
                       if (last is None or r.run_id > last) and (upto is None or r.run_id < upto))
 
-    def apply_runs(spark: SparkSession, upto: int | None) -> None:
-        ready = pending_runs(spark, upto)
-        if ready:
-            loader.apply(ready, buffer.read(spark).where(F.col("run_id").isin(ready)).drop("batch_id"))
+    def rows_of(spark: SparkSession, runs: list[int]) -> DataFrame:
+        return buffer.read(spark).where(F.col("run_id").isin(runs)).drop("batch_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -199,8 +200,10 @@ def refresh_stream(stream: DataFrame, loader, out_dir: str) -> None:
         late.write(batch.where(is_late), batch_id)
         buffer.write(batch.where(~is_late), batch_id)
         newest = buffer.read(spark).agg(F.max("run_id")).first()[0]
-        if newest is not None:
-            apply_runs(spark, newest)
+        ready = pending_runs(spark, newest) if newest is not None else []
+        if ready:
+            loader.apply(ready, rows_of(spark, ready))
 
     run_until_caught_up(stream.writeStream.foreachBatch(on_batch), _ck(out_dir, "observations"))
-    apply_runs(stream.sparkSession, None)
+    still_open = pending_runs(stream.sparkSession, None)
+    return loader.with_open_runs(still_open, rows_of(stream.sparkSession, still_open))

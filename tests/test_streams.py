@@ -85,14 +85,31 @@ def test_stream_refresh_equals_replay(spark, landed):
     folder = _land_in_order(spark, parts, _dir(spark, "landed_in_order"))
     out = _dir(spark, "s_refresh")
     loader = RunLoader(spark, catalog, registry, stored_warehouse_in(spark, base), out)
-    stream_landing.refresh_stream(_stream(spark, folder, schema), loader, os.path.join(out, "stream"))
+    state = stream_landing.refresh_stream(_stream(spark, folder, schema), loader, os.path.join(out, "stream"))
     want = replay(spark, obs, catalog, registry, stored_warehouse_in(spark, base), _dir(spark, "replay"))
-    assert spark_rows(loader.current().fact) == spark_rows(want.fact)
-    assert loader.applied_runs() == list(range(1, 25))
+    assert spark_rows(state.fact) == spark_rows(want.fact)
+    assert loader.applied_runs() == list(range(1, 24))  # more rows of the newest run may come
     late = spark.read.parquet(os.path.join(out, "stream", "late_rows"))
     assert late.count() == 30
 
 
+def test_a_run_that_lands_in_parts_loses_nothing(spark):
+    base = data_dir("sf0.001")
+    obs, catalog, registry = read_table(spark, base, "observations"), load_catalog(spark, base), read_table(spark, base, "registry")
+    early = F.pmod(F.xxhash64("unit_id", "year"), F.lit(2)) == 0
+    folder, out = _dir(spark, "landed_in_parts"), _dir(spark, "s_parts")
+    starts = [[(1, None), (2, early)], [(2, ~early)], [(3, None)]]
+    for start in starts:
+        for run, part in start:
+            rows = obs.where((F.col("run_id") == run) & (F.lit(True) if part is None else part))
+            rows.coalesce(1).write.parquet(os.path.join(folder, uuid.uuid4().hex))
+        loader = RunLoader(spark, catalog, registry, stored_warehouse_in(spark, base), out)
+        state = stream_landing.refresh_stream(_stream(spark, folder, obs.schema), loader, os.path.join(out, "stream"))
+    want = replay(spark, obs.where("run_id <= 3"), catalog, registry, stored_warehouse_in(spark, base), _dir(spark, "replay"))
+    assert spark_rows(state.fact) == spark_rows(want.fact)
+    assert loader.applied_runs() == [1, 2]
+
+
 def test_page_streams(spark):
     base = data_dir("sf0.001")
     pages = read_table(spark, base, "api_pages")

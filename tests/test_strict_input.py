@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from rocznik.functions.cleaning import clean_value
 from rocznik.functions.codes import code_from_parts, part_is_finite
+from rocznik.operators import fact
+from rocznik.operators.joins import lookup_join
 from rocznik.sources.pages import parse_pages
 from rocznik.streaming.logs import run_until_caught_up, table_stream
+from rocznik.tables import load_catalog
+from tests.support import data_dir, spark_rows
 
 
 def test_register_numbers_are_plain_decimals(spark):
@@ -52,3 +56,24 @@ def test_streams_read_folders_and_files_by_any_path(spark, tmp_path, scheme, one
     out = str(tmp_path / "out")
     run_until_caught_up(stream.writeStream.format("parquet").option("path", out), str(tmp_path / "log"))
     assert spark.read.parquet(out).count() == 50
+
+
+def test_counts_too_long_for_their_column_are_set_aside(spark):
+    """Figures are made up for the test."""
+    catalog = load_catalog(spark, data_dir("sf0.001"))
+    source = {m.fact_column: m.source for m in catalog.measures}
+    texts = [("readers", "9" * 20), ("readers", "7"), ("branches", "9" * 12), ("population", "1" * 20), ("loans", "9" * 18)]
+    kept = spark.createDataFrame([("0201011", 2020, source[m], "u", v) for m, v in texts], "area_code STRING, year SMALLINT, source STRING, unit_id STRING, value STRING")
+    aside = {r.value: r.reason for r in fact.value_quarantine(kept, catalog).collect()}
+    assert aside == {"9" * 20: "unreadable", "9" * 12: "unreadable", "1" * 20: "unreadable"}
+    row = fact.pivot_batch(kept, catalog).first()
+    assert (row.readers, row.branches, row.population, row.loans) == (7, None, None, int("9" * 18))
+
+
+def test_lookup_joins_beyond_the_broadcast_limit_give_the_same_rows(spark):
+    big = spark.range(4000).select("id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    small = spark.createDataFrame([("hot", 1), ("7", 2), ("none", 3)], "k STRING, v INT")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        other = small if how in ("left", "inner") else small.select("k")
+        salted, sent = (lookup_join(big, other, ["k"], how, max_broadcast_rows=limit) for limit in (1, 10))
+        assert salted.columns == sent.columns and spark_rows(salted) == spark_rows(sent)
