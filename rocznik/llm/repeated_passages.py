@@ -3,27 +3,33 @@
 Every string of `length` bytes is assigned to an anchor: the rarest-looking short string inside it by hash. Equal
 strings have equal anchors, so only texts around anchors that occur twice can hold a repeat. Around each such anchor,
 equal surroundings are kept once with their count. Where surroundings differ, they go into the shard of their anchor,
-and the shard's suffix array and common prefixes tell which strings repeat. An anchor with very many different
-surroundings is spread over several shards, and strings that stay single there are compared across shards by digest.
+and the shard's suffix array and common prefixes tell which strings repeat.
+
+An anchor may have more different surroundings than one array can hold, as inside a passage that very many texts share. Their
+strings are then compared in blocks of neighbouring starts. If all that a block covers occurs twice, so do its strings; if what
+its strings have in common does not, none of them does; only blocks between the two are cut into smaller ones. A surrounding has
+few of these, so the work grows with the number of surroundings, not with all the strings in them.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rocznik.llm.storage import written
 from rocznik.llm.suffix_array import common_prefixes, suffix_order
 from rocznik.llm.text import mixed, prefix_hashes, range_hashes, text_chunks
+from rocznik.operators.joins import lookup_join
 
 LENGTH = 400
 _GRAM = 32
-#: Bytes that one suffix array covers, and different surroundings of one anchor that share a shard.
+#: Bytes that one suffix array covers, and different surroundings of one anchor that an array may hold.
 ARRAY_BYTES = 1 << 20
 SHARD_SURROUNDINGS = 1024
 
@@ -79,20 +85,14 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _shard_repeats(batches: Iterator[pa.RecordBatch], length: int, everything: bool) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated strings in rows sorted by shard; `everything` adds a digest for each different string of the array."""
+def _shard_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of repeated strings in rows sorted by shard."""
 
     def sorted_out(rows: list[tuple]) -> pa.RecordBatch:
-        texts = [np.frombuffer(r["bytes"], np.uint8) for r in rows]
-        flags = _repeats_in_array(texts, np.array([r["copies"] for r in rows]), length)
-        out = [(r["anchor"], r["around"], a, b, None) for r, f in zip(rows, flags) for a, b in _runs(f)]
-        if everything:
-            for r, text in zip(rows, texts):
-                at = np.arange(len(text) - length + 1)
-                digest = range_hashes(prefix_hashes(text), at, at + length).view(np.int64)
-                out += [(r["anchor"], r["around"], a, a + 1, d) for a, d in zip(at.tolist(), digest.tolist())]
-        columns = zip(*out) if out else [[]] * 5
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["anchor", "around", "first", "last", "digest"])
+        flags = _repeats_in_array([np.frombuffer(r["bytes"], np.uint8) for r in rows], np.array([r["copies"] for r in rows]), length)
+        out = [(r["anchor"], r["around"], a, b) for r, f in zip(rows, flags) for a, b in _runs(f)]
+        columns = zip(*out) if out else [[]] * 4
+        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["anchor", "around", "from", "to"])
 
     held, size, shard = [], 0, None
     for batch in batches:
@@ -107,6 +107,62 @@ def _shard_repeats(batches: Iterator[pa.RecordBatch], length: int, everything: b
         yield sorted_out(held)
 
 
+def _block_digests(batches: Iterator[pa.RecordBatch], length: int, gram: int, width: int) -> Iterator[pa.RecordBatch]:
+    """For each wanted block of `width` starts, counted from the anchor, digests of what its strings share and of all they cover.
+
+    The latter is null where the surroundings end inside the block.
+    """
+    for batch in batches:
+        out = []
+        for row in batch.to_pylist():
+            data, block = np.frombuffer(row["bytes"], np.uint8), np.array([b["block"] for b in row["blocks"]])
+            prefix, last = prefix_hashes(data), len(data) - length
+            place = np.arange(last, length - gram + 1)
+            zero = last + int(np.argmax(range_hashes(prefix, place, place + gram).view(np.int64) == row["anchor"])) - (length - gram)
+            start, end = zero + block * width, zero + np.minimum((block + 1) * width, length - gram + 1) - 1
+            used = (end >= 0) & (start <= last)
+            whole = (start >= 0) & (end <= last)
+            shared = range_hashes(prefix, np.where(used, end, 0), np.where(used, start + length, 0)).view(np.int64)
+            covered = range_hashes(prefix, np.where(whole, start, 0), np.where(whole, end + length, 0)).view(np.int64)
+            out += [(row["anchor"], row["around"], int(b), row["blocks"][i]["known"], int(shared[i]), int(covered[i]) if whole[i] else None, int(start[i]), int(end[i]) + 1)
+                    for i, b in enumerate(block) if used[i]]
+        columns = list(zip(*out)) if out else [[]] * 8
+        names = ["anchor", "around", "block", "known", "shared", "covered", "from", "to"]
+        yield pa.record_batch([pa.array(c, pa.bool_() if n == "known" else pa.int64()) for c, n in zip(columns, names)], names=names)
+
+
+def _repeats_in_blocks(spark: SparkSession, spread: DataFrame, length: int, gram: int) -> DataFrame:
+    """(anchor, around, from, to): runs of repeated strings among the surroundings of anchors that have very many."""
+    widths = [1 << ((length - gram + 1).bit_length() - 1)]
+    while length - widths[0] < gram and widths[0] > 1:
+        widths[0] //= 2
+    while widths[-1] > 1:
+        widths.append(max(1, widths[-1] // 4))
+    starts = F.octet_length("bytes") - length + 1
+    found = [spread.where("copies > 1").select("anchor", "around", F.lit(0).cast("long").alias("from"), starts.cast("long").alias("to"))]
+    every = F.sequence(F.lit(0), F.lit((length - gram) // widths[0])).cast("array<bigint>")
+    known = F.col("copies") > 1
+    wanted = spread.select("anchor", "around", F.transform(every, lambda b: F.struct(b.alias("block"), known.alias("known"))).alias("blocks"))
+    fields = "anchor bigint, around bigint, block bigint, known boolean, shared bigint, covered bigint, from bigint, to bigint"
+    for width, next_width in zip(widths, [*widths[1:], 1]):
+        rows = written(spark, spread.select("anchor", "around", "bytes").join(wanted, ["anchor", "around"]).mapInArrow(
+            lambda batches, width=width: _block_digests(batches, length, gram, width), fields), "blocks_of_strings")
+        sharing = rows.groupBy("anchor", "block", "shared").agg(F.count("*").alias("sharing")).where("sharing > 1")
+        covering = rows.where("covered is not null").groupBy("anchor", "block", "covered").agg(F.count("*").alias("covering"), F.min("around").alias("one")).where("covering > 1")
+        rows = lookup_join(lookup_join(rows, sharing, ["anchor", "block", "shared"], "inner"), covering, ["anchor", "block", "covered"], "left")
+        rows = written(spark, rows, "compared_blocks")
+        found.append(rows.where("covering is not null and not known").select("anchor", "around", "from", "to"))
+        if width == 1:
+            break
+        # One of several equal blocks goes on, for others that are equal to a part of it.
+        open_ = rows.where("covering is null or (around = one and covering < sharing)")
+        ratio = width // next_width
+        parts = F.explode(F.sequence(F.col("block") * ratio, F.col("block") * ratio + ratio - 1)).alias("block")
+        wanted = open_.select("anchor", "around", (F.col("known") | F.col("covering").isNotNull()).alias("known"), parts).groupBy("anchor", "around").agg(
+            F.collect_list(F.struct("block", "known")).alias("blocks"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, text_col: str = "text", shard_surroundings: int = SHARD_SURROUNDINGS) -> DataFrame:
     """(text_key, text_bytes, first, last): byte ranges of each different text covered by repeated strings; they may overlap.
 
@@ -141,17 +197,13 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, text_col: str = "text
     held = held.join(shards, "anchor").withColumn("shard", F.xxhash64("anchor", F.pmod("around", "shards")))
     held = written(spark, held, "surroundings")
 
-    fields = "anchor bigint, around bigint, first bigint, last bigint, digest bigint"
-    sharded = lambda rows, everything: rows.repartition("shard").sortWithinPartitions("shard").drop("shards").mapInArrow(
-        lambda batches: _shard_repeats(batches, length, everything), fields)
-    found = sharded(held.where("shards = 1"), False)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given a number, Spark does not merge shards into fewer tasks
+    found = held.where("shards = 1").repartition(tasks, "shard").sortWithinPartitions("shard").drop("shards").mapInArrow(
+        lambda batches: _shard_repeats(batches, length), "anchor bigint, around bigint, from bigint, to bigint")
     spread = held.where("shards > 1")
     if not spread.isEmpty():
-        parts = written(spark, sharded(spread, True), "spread_anchors")
-        digests = parts.where("digest is not null")
-        again = digests.groupBy("digest").count().where("count > 1").select("digest")
-        found = found.unionByName(parts.where("digest is null")).unionByName(digests.join(again, "digest"), allowMissingColumns=True)
-    found = found.select("anchor", "around", F.col("first").alias("from"), F.col("last").alias("to")).distinct()
+        found = found.unionByName(_repeats_in_blocks(spark, spread, length, gram))
+    found = found.distinct()
     mixed_ranges = twice.where("differ").join(found, ["anchor", "around"]).select(
         "text_key", "text_bytes", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to") + length - 1).alias("last"))
     same_ranges = twice.where("not differ").select("text_key", "text_bytes", whole[0].alias("first"), whole[1].alias("last"))

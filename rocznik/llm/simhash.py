@@ -155,7 +155,7 @@ def _close_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[p
     def compare(bucket: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         folder, at, step = LinkFolder(len(bucket)), np.arange(len(bucket)), 1
         while len(at := at[at + step < len(bucket)]) and len(at := at[bucket[at] == bucket[at + step]]):
-            near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+            near = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= max_bits]
             folder.add(near, near + step)
             step += 1
         a, b = folder.links()
