@@ -22,6 +22,9 @@ from rocznik.llm.simhash import near_duplicates
 from rocznik.llm.storage import find_package, saved, written
 from rocznik.tables import read_table
 
+#: Passages of about 50 words are this long at least, in texts of short words too.
+PASSAGE_BYTES = 240
+
 
 def _row_key(docs: DataFrame) -> Column:
     """Tells rows with different content apart; those with an id come first, by id."""
@@ -60,9 +63,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur elsewhere too."""
+    """Documents without the passages of PASSAGE_BYTES or more that occur elsewhere too."""
     find_package(spark)
-    return _with_length(without_repeats(docs), docs.columns)
+    return _with_length(without_repeats(docs, PASSAGE_BYTES), docs.columns)
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
