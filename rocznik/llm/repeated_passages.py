@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rocznik.llm.storage import written
+from rocznik.llm.storage import discard, written
 from rocznik.llm.suffix_array import common_prefixes, suffix_order
 from rocznik.llm.text import mixed, prefix_hashes, range_hashes, text_chunks
 from rocznik.operators.joins import lookup_join
@@ -30,7 +30,7 @@ from rocznik.operators.joins import lookup_join
 LENGTH = 400
 _GRAM = 32
 #: Bytes that one suffix array covers, and different surroundings of one anchor that an array may hold.
-ARRAY_BYTES = 1 << 20
+ARRAY_BYTES = 1 << 19
 SHARD_SURROUNDINGS = 1024
 
 
@@ -180,6 +180,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, text_col: str = "text
     places = written(spark, texts.mapInArrow(anchors, "text_key bigint, text_bytes bigint, first bigint, number bigint, anchor bigint, around bigint"), "anchors")
     twice = places.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
     twice = written(spark, places.join(twice.drop("n"), "anchor"), "anchors_met_twice")
+    discard(places)
     covered = lambda first, number: (F.col("first") + first, F.col("first") + first + number + length - 1)
     whole = covered(F.lit(0), F.col("number"))
 

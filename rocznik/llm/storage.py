@@ -33,4 +33,12 @@ def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     """The frame, written as compressed Parquet and read again: for results as large as the corpus."""
     path = new_run_dir(spark, name)
     frame.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    back = spark.read.schema(frame.schema).parquet(path)
+    back.written_to = path
+    return back
+
+
+def discard(frame: DataFrame) -> None:
+    """Removes what `written` wrote for this frame, once no later result is computed from it."""
+    path = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(frame.written_to)
+    path.getFileSystem(frame.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
