@@ -58,11 +58,11 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
-    """The four best segmentations of each document, and whether the best one decodes to the document again."""
+    """The tokenizer's ids of each document, its four most probable segmentations, and whether the best one decodes to the document again."""
     model = tokenizer_file("piece_bpe_32k.model")
-    rows = decoded(encoded(_documents(spark, base), model, n=4), model)
+    rows = decoded(encoded(_documents(spark, base), model, n=4), model, "best")
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return rows.select("doc_id", _size(F.col("ids")).alias("n_pieces"), "score", "ids", "alternatives", restored.alias("restored"))
+    return rows.select("doc_id", _size(F.col("ids")).alias("n_pieces"), "ids", "score", "best", "best_score", "alternatives", restored.alias("restored"))
 
 
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
