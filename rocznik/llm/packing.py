@@ -3,33 +3,36 @@
 Every document is routed to the shortest context size that holds it; what is longer than the largest is cut into full
 windows first. Windows are built from the longest tier down. The gap beside a long document is filled with the largest
 shorter documents that fit, and the last few tokens with the head of one more, whose rest stays in the pool. All
-windows are full, so there is no padding, and few documents are cut. Windows are then dealt into step groups that hold
-nearly the same number of tokens and the same mix of sizes.
+windows are full, so there is no padding, and few documents are cut. The windows of the whole table are then dealt into
+step groups that hold nearly the same number of tokens and the same mix of sizes.
 
-Each task packs its own rows in pools, so nothing is shuffled and memory does not grow with a partition.
+Each task packs its own rows in pools, so no text is shuffled and memory does not grow with a partition.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rocznik.llm.storage import written
 from rocznik.llm.text import text_chunks
+from rocznik.llm.word_table import Found, WordTable, cut_texts, joined, runs
 
 TIERS = (256, 512, 1024, 2048)
 POOL_TOKENS = 4_000_000
 STEP_TOKENS = 1 << 19
-_ID_BYTES = 4
-_CACHED_WORDS = 400_000
 
 
 class Piece(NamedTuple):
@@ -43,25 +46,27 @@ class Piece(NamedTuple):
 
 
 class WordTokenizer:
-    """Token ids of whole texts, looked up word by word.
+    """Token ids of whole texts, put together from those of their words.
 
     For tokenizers that drop white space and never join over it, a text's ids are those of its words in order, and each
-    word needs to be encoded once only. Ids are held as little-endian 32-bit integers.
+    word needs to be encoded once only.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.table = WordTable(self._find)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known, new = {}, list(set().union(*split))
-        for i in range(0, len(new), 20_000):
-            some = new[i : i + 20_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = b"".join(i.to_bytes(_ID_BYTES, "little") for i in found.ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def _find(self, words: list[str]) -> Found:
+        return joined([x.ids for i in range(0, len(words), 20_000) for x in self.tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False)])
+
+    def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, joined, and where each text starts among them, with the end."""
+        blank = (data == 32) | (data == 10)
+        starts = ~blank
+        starts[1:] &= blank[:-1]
+        words, first = cut_texts(data, at, starts)
+        ids, places = self.table.gather(self.table.rows(words))
+        return ids, places[first]
 
 
 @lru_cache(maxsize=1)
@@ -109,14 +114,23 @@ def pack(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> tuple[list[Piece
     return pieces, sizes
 
 
-def step_groups(sizes: list[int], tokens: int = STEP_TOKENS) -> list[int]:
-    """A group for each window: windows are dealt by falling size, back and forth, so that groups weigh nearly the same."""
-    groups = max(1, round(sum(sizes) / tokens))
-    out = [0] * len(sizes)
-    for rank, window in enumerate(sorted(range(len(sizes)), key=lambda w: -sizes[w])):
-        lap, place = divmod(rank, groups)
-        out[window] = groups - 1 - place if lap % 2 else place
-    return out
+def with_step_groups(pieces: DataFrame, tokens: int = STEP_TOKENS) -> DataFrame:
+    """Adds step_group, from 0, to pieces(sequence_id, offset, sequence_tokens, task, nth).
+
+    nth numbers the windows of one size in a task. With the number of such windows in each task, every window of the table
+    gets its rank by falling size; windows are dealt by it, back and forth, so that groups weigh nearly the same and hold
+    the same mix of sizes.
+    """
+    counts = pieces.where("offset = 0").groupBy("task", "sequence_tokens").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("sequence_tokens").agg(F.sum("n").alias("n")).orderBy(F.desc("sequence_tokens")).collect()  # a row for each size
+    groups = max(1, round(sum(r.sequence_tokens * r.n for r in sizes) / tokens))
+    larger = dict(zip((r.sequence_tokens for r in sizes), accumulate((r.n for r in sizes), initial=0)))
+    before = F.sum("n").over(Window.partitionBy("sequence_tokens").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    start = F.coalesce(before, F.lit(0)) + F.element_at(F.create_map(*(F.lit(x) for pair in (larger or {0: 0}).items() for x in pair)), F.col("sequence_tokens"))
+    rank = F.col("rank_before") + F.col("nth")
+    lap, place = F.floor(rank / groups), rank % groups
+    starts = counts.select("task", "sequence_tokens", start.alias("rank_before"))
+    return pieces.join(starts, ["task", "sequence_tokens"]).withColumn("step_group", F.when(lap % 2 == 1, groups - 1 - place).otherwise(place))
 
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str, end_id: int = 1, tiers: tuple[int, ...] = TIERS,
@@ -127,46 +141,44 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, end_id: int = 1, tier
     piece's token ids. Rows without an id and repeated rows are packed like any other.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_group"] + ["ids"] * with_ids
-    end = end_id.to_bytes(_ID_BYTES, "little")
+    measures = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_tokens", "task", "nth"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = TaskContext.get().partitionId() << 32
-        keys, ids, held, done = [], [], 0, 0
+        task = TaskContext.get().partitionId()
+        keys, held, lengths, tokens, done, by_size = [], [], [], 0, 0, Counter()
 
         def flush() -> pa.RecordBatch:
-            pieces, sizes = pack([len(x) // _ID_BYTES for x in ids], tiers)
-            group = step_groups(sizes)
-            parts = [ids[p.doc][_ID_BYTES * p.start : _ID_BYTES * (p.start + p.length)] for p in pieces]
-            columns = [pa.array([keys[p.doc] for p in pieces], key_type), *(pa.array(c, pa.int64()) for c in (
-                [p.start for p in pieces], [p.length for p in pieces], [zlib.crc32(x) for x in parts], [len(ids[p.doc]) // _ID_BYTES for p in pieces],
-                [base + done + p.window for p in pieces], [p.offset for p in pieces], [sizes[p.window] for p in pieces],
-                [base + done + group[p.window] for p in pieces]))]
+            ids, length = np.concatenate(held), np.concatenate(lengths)
+            pieces, sizes = pack(length.tolist(), tiers)
+            nth = []
+            for size in sizes:
+                nth.append(by_size[size])
+                by_size[size] += 1
+            doc, start, used, window, offset = np.array(pieces, np.int64).T
+            place = (np.cumsum(length) - length)[doc] + start
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(place.tolist(), (place + used).tolist())]
+            columns = [pa.chunked_array(keys).combine_chunks().take(pa.array(doc)), start, used, crc, length[doc], (task << 32) + done + window, offset,
+                       np.array(sizes)[window], np.full(len(doc), task), np.array(nth)[window]]
             if with_ids:
-                ends = pa.array([0, *_running(p.length for p in pieces)], pa.int32())
-                columns.append(pa.ListArray.from_arrays(ends, pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(parts))])))
+                columns.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(used)]), pa.int32()), ids[runs(place, used)]))
             windows.append(len(sizes))
-            return pa.record_batch(columns, names=names)
-
-        for rows, _, _ in text_chunks(batches):
-            windows, key_type = [], rows.column("id").type
-            keys += rows.column("id").to_pylist()
-            new = [x + end for x in word_tokenizer(tokenizer_file).encode([t or "" for t in rows.column("text").to_pylist()])]
-            ids += new
-            held += sum(map(len, new)) // _ID_BYTES
-            if held >= POOL_TOKENS:
+            return pa.record_batch(columns, names=["id", *measures] + ["ids"] * with_ids)
+
+        for rows, data, at in text_chunks(batches):
+            windows = []
+            ids, first = word_tokenizer(tokenizer_file).encode(data, at)
+            keys.append(rows.column("id"))
+            held.append(np.insert(ids, first[1:], end_id).astype("<i4"))
+            lengths.append(np.diff(first) + 1)
+            tokens += len(held[-1])
+            if tokens >= POOL_TOKENS:
                 yield flush()
-                keys, ids, held, done = [], [], 0, done + windows[-1]
-        if ids:
+                keys, held, lengths, tokens, done = [], [], [], 0, done + windows[-1]
+        if held:
             yield flush()
 
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    fields = ", ".join(f"{n} bigint" for n in names[1:9]) + ", ids array<int>" * with_ids
-    return picked.mapInArrow(packed, f"`{id_col}` {kind}, {fields}")
-
-
-def _running(values: Iterator[int]) -> Iterator[int]:
-    total = 0
-    for value in values:
-        total += value
-        yield total
+    fields = ", ".join(f"{n} bigint" for n in measures) + ", ids array<int>" * with_ids
+    # Written before it is read twice, for the counts and for the result, so that no text is encoded again.
+    pieces = with_step_groups(written(docs.sparkSession, picked.mapInArrow(packed, f"id {kind}, {fields}"), "packed_pieces"))
+    return pieces.select(F.col("id").alias(id_col), *measures[:-2], "step_group", *["ids"] * with_ids)
