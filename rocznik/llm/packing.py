@@ -27,12 +27,25 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rocznik.llm.storage import written
-from rocznik.llm.text import text_chunks
-from rocznik.llm.word_table import Found, WordTable, cut_texts, joined, runs
+from rocznik.llm.text import ASCII_LOWER, text_chunks
+from rocznik.llm.word_table import TEXT_BYTES, Found, WordTable, cut_texts, joined, merged, runs
 
 TIERS = (256, 512, 1024, 2048)
 POOL_TOKENS = 4_000_000
 STEP_TOKENS = 1 << 19
+_WORDS_AT_ONCE = 1000
+#: How the names of special tokens start.
+_SPECIAL = b"<|"
+#: Kinds of bytes; accented letters of Latin alphabets are known by their last byte.
+_OTHER, _BLANK, _LETTER, _ACCENTED, _DIGIT, _MARK, _APOSTROPHE = range(7)
+_KINDS = np.array([_BLANK if c in " \n" else _APOSTROPHE if c == "'" else _LETTER if "a" <= c <= "z" else _DIGIT if "0" <= c <= "9"
+                   else _MARK if "!" <= c <= "~" and not c.isalpha() else _OTHER for c in map(chr, range(256))], np.uint8)
+#: Between which kinds a text may be cut. Digits stand alone; an apostrophe may belong to the letters behind it.
+_CUT = np.zeros((7, 7), bool)
+_CUT[[_BLANK, _DIGIT]] = _CUT[:, [_BLANK, _DIGIT]] = True
+_CUT[_BLANK, _BLANK] = False
+_CUT[[_LETTER, _ACCENTED], _MARK] = _CUT[[_LETTER, _ACCENTED], _APOSTROPHE] = _CUT[_MARK, _LETTER] = True
+
 
 
 class Piece(NamedTuple):
@@ -48,22 +61,41 @@ class Piece(NamedTuple):
 class WordTokenizer:
     """Token ids of whole texts, put together from those of their words.
 
-    For tokenizers that drop white space and never join over it, a text's ids are those of its words in order, and each
-    word needs to be encoded once only.
+    For tokenizers that lower-case, drop white space, take digits one by one and never join letters with punctuation, a
+    text's ids are those of its words and marks in order, and each of these needs to be encoded once only.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.table = WordTable(self._find)
+        # Ids of pieces that end a word.
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
 
     def _find(self, words: list[str]) -> Found:
+        """Words of letters are encoded as one text, which is faster; the pieces that end a word tell them apart."""
+        plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        letters = [w for w, p in zip(words, plain) if p]
+        blocks = [" ".join(letters[i : i + _WORDS_AT_ONCE]) for i in range(0, len(letters), _WORDS_AT_ONCE)]
+        ids = joined([x.ids for x in self.tokenizer.encode_batch_fast(blocks, add_special_tokens=False)]).ids
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(letters):  # a letter that is written as several characters may end a word within
+            return self._each(words)
+        return merged(Found(ids, np.diff(ends, prepend=0), np.zeros((len(ends), 0))), self._each([w for w, p in zip(words, plain) if not p]), plain)
+
+    def _each(self, words: list[str]) -> Found:
         return joined([x.ids for i in range(0, len(words), 20_000) for x in self.tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False)])
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and where each text starts among them, with the end."""
-        blank = (data == 32) | (data == 10)
-        starts = ~blank
-        starts[1:] &= blank[:-1]
+        if _SPECIAL in data.tobytes():  # the names of special tokens count as such only in one piece and as they are
+            kind = np.where(_KINDS[data] == _BLANK, _BLANK, _OTHER)
+        else:
+            data = ASCII_LOWER[data]
+            kind = _KINDS[data]
+            kind[1:][(data[:-1] >= 0xC3) & (data[:-1] <= 0xC5) & (data[1:] & 0x3F != 0x17) & (data[1:] & 0x3F != 0x37)] = _ACCENTED
+        starts = np.ones(len(data), bool)
+        starts[1:] = _CUT[kind[:-1], kind[1:]]
         words, first = cut_texts(data, at, starts)
         ids, places = self.table.gather(self.table.rows(words))
         return ids, places[first]
@@ -164,7 +196,7 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, end_id: int = 1, tier
             windows.append(len(sizes))
             return pa.record_batch(columns, names=["id", *measures] + ["ids"] * with_ids)
 
-        for rows, data, at in text_chunks(batches):
+        for rows, data, at in text_chunks(batches, size=TEXT_BYTES):
             windows = []
             ids, first = word_tokenizer(tokenizer_file).encode(data, at)
             keys.append(rows.column("id"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rocznik.llm.text import mixed, text_bytes, text_chunks
-from rocznik.llm.word_table import Found, WordTable, cut_texts, joined, runs
+from rocznik.llm.word_table import TEXT_BYTES, Found, WordTable, cut_texts, joined, merged, runs
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _EDITS = "array<struct<score:double,edits:array<struct<at:int,removed:int,ids:array<int>>>>>"
@@ -56,6 +56,7 @@ class PieceLattice:
             raise ValueError("a piece of the vocabulary reaches over the end of a word")
         self.pieces, self.byte_ids, self.byte_scores = pieces, byte_ids, byte_scores
         self.longest = max(map(len, pieces), default=1)
+        self.letters = {p for p in pieces if len(p) == 1}
         self.known: dict[tuple[str, int], list[Cut]] = {}
         # Pieces by the hash of their characters, and which leading bits of a hash any piece has.
         keys = np.array([self._hash(p) for p in pieces], np.uint64)
@@ -116,17 +117,11 @@ class PieceLattice:
 
     def two_best(self, words: list[str]) -> Found:
         """The best segmentation of each word, measured by its score and by what the second best loses (infinite if there is none)."""
-        plain = np.array([len(w) <= _SHORT_WORD and all(c in self.pieces for c in w) for w in words], bool)
+        plain = np.array([len(w) <= _SHORT_WORD and self.letters.issuperset(w) for w in words], bool)
         short = self._two_best_at_once([w for w, p in zip(words, plain) if p])
         cuts = [self.best_cuts(w, 2) for w, p in zip(words, plain) if not p]
-        others = joined([list(c[0].ids) for c in cuts])
         losses = np.array([(c[0].score, c[0].score - c[1].score if len(c) > 1 else np.inf) for c in cuts]).reshape(-1, 2)
-        # Back to the order of the words.
-        place = np.empty(len(words), np.int64)
-        place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(words))
-        length = np.concatenate([short.length, others.length])
-        ids = np.concatenate([short.ids, others.ids])[runs((np.cumsum(length) - length)[place], length[place])]
-        return Found(ids, length[place], np.concatenate([short.measures, losses])[place])
+        return merged(short, joined([list(c[0].ids) for c in cuts])._replace(measures=losses), plain)
 
     def _two_best_at_once(self, words: list[str]) -> Found:
         """two_best for words of which every character is a piece: one Viterbi pass over all of them, place by place."""
@@ -230,7 +225,7 @@ def piece_scores(docs: DataFrame, model_file: str, text_col: str = "text") -> np
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(model_file)
         table, n = WordTable(known.own_ids), np.zeros(len(known.written), np.int64)
-        for part, _, _ in text_chunks(batches):
+        for part, _, _ in text_chunks(batches, size=TEXT_BYTES):
             n += np.bincount(table.gather(table.rows(_words(part.column("text"))[0]))[0], minlength=len(n))
         used = np.flatnonzero(n)
         yield pa.record_batch([used, n[used]], names=["id", "n"])
@@ -256,14 +251,14 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4, scores: np.ndarray | N
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(model_file)
         lattice = PieceLattice({p: (i, float(scores[i])) for p, i in known.pieces.items()}, known.byte_ids, scores[known.byte_ids].tolist())
-        own, likely = WordTable(known.own_ids), WordTable(lattice.two_best)
-        for part, _, _ in text_chunks(batches):
+        table = WordTable(known.own_ids, lattice.two_best)
+        for part, _, _ in text_chunks(batches, size=TEXT_BYTES):
             words, first = _words(part.column("text"))
-            ids, at = own.gather(own.rows(words))
+            rows = table.rows(words)
+            ids, at = table.gather(rows)
             total = np.concatenate([[0.0], np.cumsum(scores[ids])])[at[first]]
-            rows = likely.rows(words)
-            best, best_at = likely.gather(rows)
-            score, loss = likely.found.measures[rows].T if len(rows) else np.zeros((2, 0))
+            best, best_at = table.gather(rows, 1)
+            score, loss = table.found[1].measures[rows].T if len(rows) else np.zeros((2, 0))
             best_total = np.diff(np.concatenate([[0.0], np.cumsum(score)])[first])
             others = []
             for t, (a, b) in enumerate(zip(first[:-1], first[1:])):

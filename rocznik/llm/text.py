@@ -44,13 +44,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows with about CHUNK_BYTES of text each (or one longer text), with their bytes and offsets."""
+def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with about `size` bytes of text each (or one longer text), with their bytes and offsets."""
     for batch in batches:
         data, at = text_bytes(batch.column(column))
         row = 0
         while row < batch.num_rows:
-            stop = max(row + 1, int(np.searchsorted(at, at[row] + CHUNK_BYTES, side="right")) - 1)
+            stop = max(row + 1, int(np.searchsorted(at, at[row] + size, side="right")) - 1)
             yield batch.slice(row, stop - row), data[at[row] : at[stop]], at[row : stop + 1] - at[row]
             row = stop
 

@@ -9,7 +9,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_CACHED_WORDS = 400_000
+#: Text at once: enough for most words to come again.
+TEXT_BYTES = 1 << 22
+_CACHED_WORDS = 500_000
 
 
 def cut_texts(data: np.ndarray, at: np.ndarray, starts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -40,33 +42,43 @@ class Found(NamedTuple):
 
 
 class WordTable:
-    """Ids and measures of words, found once for each distinct word and kept for later texts.
+    """What was found once for each distinct word, kept for later texts.
 
-    The table starts anew when it would hold more than _CACHED_WORDS words, so its size is bounded.
+    Each of `finders` takes a list of words. The table starts anew when it would hold more than _CACHED_WORDS words, so its
+    size is bounded.
     """
 
-    def __init__(self, find: Callable[[list[str]], Found]):
-        self.find, self.known, self.found, self.start = find, {}, None, np.zeros(0, np.int64)
+    def __init__(self, *finders: Callable[[list[str]], Found]):
+        self.finders = finders
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known: dict[str, int] = {}
+        self.found = [joined([]) for _ in self.finders]
+        self.start = [np.zeros(0, np.int64) for _ in self.finders]
 
     def rows(self, words: pa.DictionaryArray) -> np.ndarray:
-        """The table's row of each word."""
+        """The table's row of each word, for all finders."""
         distinct = words.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.known]
+        rows = np.fromiter((self.known.get(word, -1) for word in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(rows < 0)
         if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known, self.found, new = {}, None, distinct
-        if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            found = self.find(new)
-            self.found = found if self.found is None else Found(*map(np.concatenate, zip(self.found, found)))
-            self.start = np.cumsum(self.found.length) - self.found.length
-        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-
-    def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            self._clear()
+            new = np.arange(len(distinct))
+        if len(new):
+            rows[new] = np.arange(len(self.known), len(self.known) + len(new))
+            some = [distinct[i] for i in new.tolist()]
+            self.known.update(zip(some, rows[new].tolist()))
+            for k, find in enumerate(self.finders):
+                old, found = self.found[k], find(some)
+                self.found[k] = Found(*map(np.concatenate, zip(old, found))) if len(old.length) else found
+                self.start[k] = np.cumsum(self.found[k].length) - self.found[k].length
+        return rows[words.indices.to_numpy()]
+
+    def gather(self, rows: np.ndarray, finder: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words in these rows, joined, and where each word starts among them, with the end."""
-        if self.found is None:
-            return np.zeros(0, np.int32), np.zeros(1, np.int64)
-        length = self.found.length[rows]
-        return self.found.ids[runs(self.start[rows], length)], np.concatenate([[0], np.cumsum(length)])
+        length = self.found[finder].length[rows]
+        return self.found[finder].ids[runs(self.start[finder][rows], length)], np.concatenate([[0], np.cumsum(length)])
 
 
 def joined(ids: list[list[int]], skip: int = 0) -> Found:
@@ -74,3 +86,11 @@ def joined(ids: list[list[int]], skip: int = 0) -> Found:
     length = np.fromiter(map(len, ids), np.int64, len(ids)) - skip
     flat = np.fromiter(chain.from_iterable(ids), np.int32, length.sum() + skip * len(ids))
     return Found(flat[runs(np.cumsum(length + skip) - length, length)] if skip else flat, length, np.zeros((len(ids), 0)))
+
+
+def merged(some: Found, others: Found, is_some: np.ndarray) -> Found:
+    """What was found for two parts of a list of words, in the order of the list; `is_some` tells which part has each word."""
+    place = np.empty(len(is_some), np.int64)
+    place[np.concatenate([np.flatnonzero(is_some), np.flatnonzero(~is_some)])] = np.arange(len(is_some))
+    ids, length, measures = map(np.concatenate, zip(some, others))
+    return Found(ids[runs((np.cumsum(length) - length)[place], length[place])], length[place], measures[place])
