@@ -43,7 +43,7 @@ def _known(texts: DataFrame) -> DataFrame:
     """An array of spans for each kind of PATTERNS."""
     length = lambda s: F.length(_digits(s["value"]))
     card = lambda s: F.when(length(s).between(13, 19), passes_luhn(_digits(s["value"]))).otherwise(False)
-    return with_matches(texts, PATTERNS).withColumns({
+    return with_matches(texts, PATTERNS, context=True).withColumns({
         "ip": F.filter("ip", lambda s: F.forall(F.split(s["value"], r"\."), lambda part: F.rlike(part, F.lit(_BYTE_PART)))),
         "card": F.filter("card", card),
         "phone": F.filter("phone", lambda s: length(s).between(9, 15))})
@@ -81,7 +81,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     none of them. A null text has none. Repeated rows and rows without an id are kept apart.
     """
     texts = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    found = with_matches(_known(texts), _CANDIDATE, alike=True)
+    found = with_matches(_known(texts), _CANDIDATE, context=True, alike=True)
     rows = found.select(F.monotonically_increasing_id().alias("row"), "key", *PATTERNS, outside(F.col("id"), F.concat(*PATTERNS)).alias("id"))
     rows = written(docs.sparkSession, rows, "personal_data")
 

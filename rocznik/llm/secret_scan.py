@@ -13,7 +13,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rocznik.llm.spans import outside, spans_text, with_matches
+from rocznik.llm.spans import outside, replaced, with_matches
 
 #: Known credential formats, each with a literal that every match holds; the value of an assignment is its second group.
 PATTERNS = {
@@ -48,11 +48,18 @@ def _pair_counts(strings: DataFrame) -> Counter:
     return Counter({row.pair: row["count"] for row in pairs.groupBy("pair").count().collect()})
 
 
+def _drawn(texts: DataFrame, n: int) -> DataFrame:
+    """The n different texts with the lowest hashes. Only hashes are sorted, so no task gathers texts that are not drawn."""
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(n).agg(F.max("hash")).first()[0]
+    return hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"))
+
+
 def labelled_strings(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> tuple[DataFrame, DataFrame]:
     """(random, ordinary) strings: values in a known credential format, and the other long tokens of ordinary texts."""
     texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    drawn = texts.orderBy(F.xxhash64("text")).limit(sample_texts)
-    keyed = texts.where(F.rlike("text", F.lit("AKIA[A-Z0-9]{12}|[0-9a-f]{32}"))).orderBy(F.xxhash64("text")).limit(sample_texts)
+    drawn = _drawn(texts, sample_texts)
+    keyed = _drawn(texts.where(F.rlike("text", F.lit("AKIA[A-Z0-9]{12}|[0-9a-f]{32}"))), sample_texts)
     random = _known(keyed).select(F.explode("base").alias("s")).select("s.value")
     ordinary = drawn.where(~F.rlike("text", F.lit("(?i)AKIA|password|passwd|secret|token|api_?key|[0-9a-f]{32}")))
     return random, ordinary.select(F.explode(F.regexp_extract_all("text", F.lit(_IDENTIFIER), F.lit(0))).alias("value"))
@@ -97,8 +104,4 @@ def secret_spans(docs: DataFrame, table: list[float] | None = None, text_col: st
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with each span replaced. Spans must be by start; where they overlap, one mask stands for all."""
-    step = lambda done, s: F.struct(
-        F.concat(done["out"], F.when(s["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask))).otherwise(F.lit(""))).alias("out"),
-        F.greatest(done["at"], s["end"]).alias("at"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text)))))
+    return replaced(text, spans, mask)
