@@ -209,7 +209,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
             single, pair = _LEVEL_COUNTS[_token_levels(model, part, keys, first)].T
             history = np.roll(single, 1)  # the last token is END, as before every text
             single = (single + 0.5) / (total + 0.5 * distinct + 1)
-            chance = PAIR_WEIGHT * pair / np.maximum(np.maximum(history, pair), 1) + (1 - PAIR_WEIGHT) * single
+            weight = np.where(history > 0, PAIR_WEIGHT, 0.0)  # nothing is known of what follows an unknown word
+            chance = weight * pair / np.maximum(np.maximum(history, pair), 1) + (1 - weight) * single
 
             place = np.minimum(np.searchsorted(known, one), max(0, len(known) - 1))
             exact = np.where(known[place] == one, known_n[place], 0) if len(known) else np.zeros(len(one), np.int64)
