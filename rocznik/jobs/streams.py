@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rocznik.plans.refresh import stored_warehouse_in
 from rocznik.plans.replay import RunLoader
-from rocznik.session import new_run_dir
+from rocznik.session import new_run_dir, with_small_tasks
 from rocznik.streaming import landing as stream_landing
 from rocznik.streaming import pages as stream_pages
 from rocznik.streaming.logs import table_stream
@@ -17,8 +17,7 @@ from rocznik.tables import load_catalog, read_table
 
 def stream_landing_dedup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_landing_dedup")
-    stream = table_stream(spark, base, "observations")
-    stream_landing.dedup_stream(stream, out_dir)
+    stream_landing.dedup_stream(table_stream(with_small_tasks(spark), base, "observations"), out_dir)
     from rocznik.operators.landing import dedup
     return stream_landing.dedup_view(spark, out_dir, dedup(read_table(spark, base, "observations")).schema)
 

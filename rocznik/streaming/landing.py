@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,28 +24,51 @@ def _log_schema(df: DataFrame) -> T.StructType:
     return df.schema
 
 
+def _same(columns: list[str], prefix: str) -> Column:
+    """Each column equals the one with the prefix, NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in columns])
+
+
 # -- repeated rows --------------------------------------------------------------
 
+def _dedup_logs(out_dir: str, schema: T.StructType) -> tuple[BatchLog, BatchLog]:
+    return BatchLog(os.path.join(out_dir, "distinct_rows"), schema), BatchLog(os.path.join(out_dir, "repeats"), schema)
+
+
 def dedup_stream(stream: DataFrame, out_dir: str) -> None:
-    """Append each new distinct landed row once, and keep copies and first landing per group.
+    """Append each new distinct landed row once to ``distinct_rows``, and what repeats an earlier batch to ``repeats``.
 
-    ``dropDuplicates`` without a watermark keeps every group in the state
-    store, so a repeat arriving however late produces no second row and no
-    row is ever dropped for lateness.
+    A batch is reduced to its own distinct rows, which are then looked up among
+    those of all earlier batches, so a repeat arriving however late produces no
+    second row and no row is ever dropped for lateness.  Repeats share their
+    run, so only rows of the batch's runs are read again.
     """
-    firsts = stream.dropDuplicates(DEDUP_COLUMNS)
-    run_until_caught_up(
-        firsts.writeStream.format("parquet").option("path", os.path.join(out_dir, "distinct_rows")),
-        _ck(out_dir, "distinct_rows"),
-    )
-    groups = landing.dedup(stream)
-    log = BatchLog(os.path.join(out_dir, "groups"), groups.schema)
-    run_until_caught_up(groups.writeStream.outputMode("update").foreachBatch(log.write), _ck(out_dir, "groups"))
+    distinct, repeats = _dedup_logs(out_dir, landing.dedup(stream).schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        found = landing.dedup(batch)
+        if batch_id == 0:
+            distinct.write(found, batch_id)
+            return
+        found = found.persist()
+        first, last = found.agg(F.min("run_id"), F.max("run_id")).first()
+        earlier = distinct.read(batch.sparkSession, before=batch_id).where(
+            F.col("run_id").isNull() | F.col("run_id").between(first, last)
+        ).select([F.col(c).alias(f"_e_{c}") for c in DEDUP_COLUMNS])
+        distinct.write(found.join(earlier, _same(DEDUP_COLUMNS, "_e_"), "left_anti"), batch_id)
+        repeats.write(found.join(earlier, _same(DEDUP_COLUMNS, "_e_"), "left_semi"), batch_id)
+        found.unpersist()
+
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), _ck(out_dir, "distinct_rows"))
 
 
 def dedup_view(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    log = BatchLog(os.path.join(out_dir, "groups"), schema)
-    return latest_per_key(log.read(spark), DEDUP_COLUMNS).select(*DEDUP_COLUMNS, "fetched_at", "copies")
+    """One row per group of repeats, with its earliest landing and its copies in all batches."""
+    distinct, repeats = [log.read(spark).drop("batch_id") for log in _dedup_logs(out_dir, schema)]
+    if repeats.isEmpty():
+        return distinct
+    return distinct.unionByName(repeats).groupBy(*DEDUP_COLUMNS).agg(
+        F.min("fetched_at").alias("fetched_at"), F.sum("copies").alias("copies"))
 
 
 # -- latest value per key -----------------------------------------------------------
