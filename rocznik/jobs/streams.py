@@ -37,7 +37,7 @@ def landing_stream_file_audit(spark: SparkSession, base: str, out_dir: str | Non
 
 def stream_value_revisions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_value_revisions")
-    stream_landing.revisions_stream(table_stream(spark, base, "observations"), load_catalog(spark, base), out_dir)
+    stream_landing.revisions_stream(table_stream(with_small_tasks(spark), base, "observations"), load_catalog(spark, base), out_dir)
     return stream_landing.revisions_view(spark, out_dir)
 
 

@@ -156,39 +156,37 @@ REVISION_SCHEMA = T.StructType([
 def revisions_stream(stream: DataFrame, catalog: Catalog, out_dir: str) -> None:
     """Emit each revision as the newer run lands; late rows correct the runs they belong to.
 
-    The state store keeps each (key, run) maximum.  Every batch logs the
-    (key, run) values it changed, recomputes the revisions of the keys it
-    touched over everything logged so far, and emits those not emitted before.
+    Every batch logs the largest value that it has for each key and run.  The
+    revisions of the keys it touched are then recomputed over everything logged
+    so far, and those not emitted before are emitted.
     """
-    key_runs = landing.key_run_values(stream, catalog)
     values_log = BatchLog(os.path.join(out_dir, "key_runs"), KEY_RUN_SCHEMA)
     alerts_log = BatchLog(os.path.join(out_dir, "alerts"), REVISION_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        values_log.write(batch, batch_id)
-        touched = batch.select(*KEY).distinct()
-        current = latest_per_key(
-            values_log.read(spark).where(F.col("batch_id") <= batch_id).join(touched, KEY, "left_semi"),
-            KEY + ["run_id"],
-        )
-        revs = landing.revisions(current)
+        values_log.write(landing.key_run_values(batch, catalog), batch_id)
+        values = values_log.read(spark, before=batch_id + 1)
+        if batch_id == 0:
+            alerts_log.write(landing.revisions(values), batch_id)
+            return
+        touched = values.where(F.col("batch_id") == batch_id).select([F.col(c).alias(f"_t_{c}") for c in KEY]).distinct()
+        revs = landing.revisions(_largest(values.join(touched, _same(KEY, "_t_"), "left_semi")))
         emitted = latest_per_key(alerts_log.read(spark, before=batch_id), KEY + ["run_id"])
         cols = [*KEY, "run_id", "prev_run_id", "prev_value", "value"]
         e = emitted.select([F.col(c).alias(f"_e_{c}") for c in cols])
-        same = None
-        for c in cols:
-            cond = F.col(c).eqNullSafe(F.col(f"_e_{c}"))
-            same = cond if same is None else same & cond
-        fresh = revs.join(e, same, "left_anti")
-        alerts_log.write(fresh, batch_id)
+        alerts_log.write(revs.join(e, _same(cols, "_e_"), "left_anti"), batch_id)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), _ck(out_dir, "key_runs"))
+
 
-    run_until_caught_up(key_runs.writeStream.outputMode("update").foreachBatch(merge), _ck(out_dir, "key_runs"))
+def _largest(values: DataFrame) -> DataFrame:
+    """One row per key and run: the largest value that any batch had for it."""
+    return values.groupBy(*KEY, "run_id").agg(F.max("value").alias("value"))
 
 
 def revisions_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    values = latest_per_key(BatchLog(os.path.join(out_dir, "key_runs"), KEY_RUN_SCHEMA).read(spark), KEY + ["run_id"])
-    return landing.revisions(values)
+    return landing.revisions(_largest(BatchLog(os.path.join(out_dir, "key_runs"), KEY_RUN_SCHEMA).read(spark)))
 
 
 # -- warehouse load per completed run ------------------------------------------------

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rocznik.operators import landing
 from rocznik.streaming import landing as stream_landing
+from rocznik.tables import load_catalog
 from tests import panel
-from tests.support import spark_rows
+from tests.support import data_dir, spark_rows
 
 
 def _start_after_each(spark, folder, parts, start):
@@ -38,3 +39,14 @@ def test_streamed_dedup_needs_no_state(spark, tmp_path):
     appended = spark.read.parquet(f"{out}/distinct_rows").select(landing.DEDUP_COLUMNS)
     assert spark_rows(appended) == spark_rows(want.select(landing.DEDUP_COLUMNS))
     assert not [d for d, _, _ in os.walk(out) if os.path.basename(d) == "state"]
+
+
+def test_streamed_revisions_need_no_state(spark, tmp_path):
+    out, catalog = str(tmp_path / "out"), load_catalog(spark, data_dir("sf0.001"))
+    whole = _start_after_each(spark, str(tmp_path / "landed"), _parts(spark), lambda s: stream_landing.revisions_stream(s, catalog, out))
+    want = spark_rows(landing.revisions(landing.key_run_values(whole, catalog)))
+    assert want and spark_rows(stream_landing.revisions_view(spark, out)) == want
+    alerts = spark_rows(spark.read.parquet(f"{out}/alerts").drop("batch_id"))
+    columns = stream_landing.REVISION_SCHEMA.names
+    assert len(alerts) == len(set(alerts)) and set(spark_rows(landing.revisions(landing.key_run_values(whole, catalog)).select(columns))) <= set(alerts)
+    assert not [d for d, _, _ in os.walk(out) if os.path.basename(d) == "state"]
