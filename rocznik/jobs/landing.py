@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rocznik.operators import landing, staging
 from rocznik.plans import extract as ex
-from rocznik.session import new_run_dir, work_root
+from rocznik.session import new_run_dir, with_small_tasks, work_root
 from rocznik.tables import load_catalog, read_table
 
 
@@ -49,7 +49,7 @@ def revision_summary(spark: SparkSession, base: str) -> DataFrame:
 def landing_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Write the landing without repeated rows and return it."""
     out = new_run_dir(spark, "landing_dedup")
-    landing.dedup(read_table(spark, base, "observations")).write.parquet(out)
+    landing.dedup(read_table(with_small_tasks(spark), base, "observations")).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from rocznik import session
+from rocznik.jobs import landing as landing_jobs
 from rocznik.operators import landing
 from rocznik.streaming import landing as stream_landing
 from rocznik.tables import load_catalog
@@ -50,3 +52,10 @@ def test_streamed_revisions_need_no_state(spark, tmp_path):
     columns = stream_landing.REVISION_SCHEMA.names
     assert len(alerts) == len(set(alerts)) and set(spark_rows(landing.revisions(landing.key_run_values(whole, catalog)).select(columns))) <= set(alerts)
     assert not [d for d, _, _ in os.walk(out) if os.path.basename(d) == "state"]
+
+
+def test_dedup_deals_rows_to_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASKS", session.SMALL_TASKS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    before = spark.conf.getAll
+    assert len(landing_jobs.landing_dedup(spark, data_dir("sf0.001")).inputFiles()) > 1
+    assert spark.conf.getAll == before
