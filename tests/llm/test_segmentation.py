@@ -7,11 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from rocznik.llm.jobs import tokenizer_file
 from rocznik.llm.segmentation import PieceLattice, encoded, piece_scores, vocabulary
+from rocznik.llm.word_table import WordTable, joined
 from rocznik.tables import read_table
 from tests.support import data_dir
 
@@ -71,3 +73,18 @@ def test_words_searched_at_once_equal_single_searches():
         assert sum(costs.get(i, -20.0) for i in found.ids[at : at + length]) == score
         at += length
     assert at == len(found.ids)
+
+
+def test_many_new_words_are_looked_up_in_small_parts():
+    """The arrays of a search grow with the words it gets at once."""
+    sizes = []
+
+    def find(words: list[str]):
+        sizes.append(len(words))
+        return joined([[int(w), len(w)] for w in words])
+
+    table, words = WordTable(find), [str(i) for i in range(40_000)]
+    for some in (words[:10], words, words[::-7]):
+        ids, at = table.gather(table.rows(pa.array(some).dictionary_encode()))
+        assert ids.tolist() == [x for w in some for x in (int(w), len(w))] and at[-1] == len(ids)
+    assert sum(sizes) == len(words) and max(sizes) < 20_000
