@@ -58,6 +58,13 @@ def test_pivot_shuffles_once(spark):
     assert tree.count("HashAggregate (") == 2 and "hashpartitioning(area_code" in plan
 
 
+def test_quarantine_reads_counts_once_for_each_column_type(spark):
+    base = data_dir("sf0.001")
+    catalog = load_catalog(spark, base)
+    plan = plan_of(fact_ops.value_quarantine(stage_latest(read_table(spark, base, "observations"), catalog), catalog))
+    assert plan.count("regexp_replace(") == len({m.fact_type for m in catalog.measures if m.is_count})
+
+
 @pytest.mark.parametrize("job", ["fact_pivot", "fact_key_gate", "spot_check", "refresh_dropped_rows"])
 def test_jobs_after_the_backfill_do_not_scan_the_landing_again(spark, job):
     plan = plan_of(JOBS[job](spark, data_dir("sf0.001")))
