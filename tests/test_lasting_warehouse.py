@@ -106,6 +106,7 @@ def test_staging_is_replaced_as_a_whole_and_names_skipped_sources(spark, tmp_pat
     only = load_catalog(spark, base).measures[0]
     fewer = str(tmp_path / "fewer")
     shutil.copytree(base, fewer, ignore=shutil.ignore_patterns("observations.parquet"))
+    os.chmod(fewer, 0o755)  # the copy takes over the mode of a folder that may be read-only
     read_table(spark, base, "observations").where(F.col("variable_id") == only.variable_id).write.parquet(f"{fewer}/observations.parquet")
     rows = warehouse.staging_load(spark, fewer, place)
     assert spark_rows(table.read()) == spark_rows(rows) and {r.source for r in table.read().select("source").distinct().collect()} == {only.source}
