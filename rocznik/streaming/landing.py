stream_value_revisions: compare runs in small tasks after one shuffle

Symptom: on long landings the job spills to disk while it looks for changed values, and tasks need more memory the longer the log of values is.
Evidence: with 38 million landed rows and a 2.5 GB heap, the final pass spilled 1180 MB and one task held 445 MB; it grouped the log by key and run, shuffled it again by key, and had no more partitions than the session's setting.
Fix: deal the logged values by key to as many tasks as their number needs (250,000 each); picking a run's largest value and comparing runs then share one shuffle and one sort, and the result is written once in small tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2149 -> 1780 s, shuffle 8.26 -> 6.82 GB, spill 1.14 -> 0.00 GB, read 2.20 -> 2.31 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 973 -> 235 MB; at 6 GB of input CPU 10066 -> 8490 s, shuffle 49.29 -> 42.44 GB, spill 8.73 -> 0.00 GB, read 19.28 -> 19.95 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 1498 -> 1592 s, shuffle 7.19 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.12 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rocznik.operators import landing
 from rocznik.operators.landing import DEDUP_COLUMNS, KEY
 from rocznik.plans.refresh import Warehouse
+from rocznik.session import with_small_tasks
 from rocznik.streaming.logs import BatchLog, latest_per_key, run_until_caught_up
 from rocznik.tables import Catalog
 
@@ -151,6 +153,8 @@ REVISION_SCHEMA = T.StructType([
     T.StructField("run_id", T.IntegerType()), T.StructField("prev_value", T.DecimalType(38, 2)),
     T.StructField("value", T.DecimalType(38, 2)),
 ])
+# Logged values that a task compares at once; a longer log is dealt to more tasks, not to larger ones.
+TASK_VALUES = 250_000
 
 
 def revisions_stream(stream: DataFrame, catalog: Catalog, out_dir: str) -> None:
@@ -168,10 +172,10 @@ def revisions_stream(stream: DataFrame, catalog: Catalog, out_dir: str) -> None:
         values_log.write(landing.key_run_values(batch, catalog), batch_id)
         values = values_log.read(spark, before=batch_id + 1)
         if batch_id == 0:
-            alerts_log.write(landing.revisions(values), batch_id)
+            alerts_log.write(landing.revisions(_by_key(values, values.count())), batch_id)
             return
         touched = values.where(F.col("batch_id") == batch_id).select([F.col(c).alias(f"_t_{c}") for c in KEY]).distinct()
-        revs = landing.revisions(_largest(values.join(touched, _same(KEY, "_t_"), "left_semi")))
+        revs = landing.revisions(_largest(_by_key(values.join(touched, _same(KEY, "_t_"), "left_semi"), values.count())))
         emitted = latest_per_key(alerts_log.read(spark, before=batch_id), KEY + ["run_id"])
         cols = [*KEY, "run_id", "prev_run_id", "prev_value", "value"]
         e = emitted.select([F.col(c).alias(f"_e_{c}") for c in cols])
@@ -180,13 +184,30 @@ def revisions_stream(stream: DataFrame, catalog: Catalog, out_dir: str) -> None:
     run_until_caught_up(stream.writeStream.foreachBatch(merge), _ck(out_dir, "key_runs"))
 
 
+def _by_key(values: DataFrame, most: int) -> DataFrame:
+    """Logged values, ``most`` at most, with all those of a key in one task.
+
+    What compares the values of a key afterwards needs no further shuffle.  A
+    key has one value for each run and batch, so no key fills a task.
+    """
+    return values.repartition(max(1, -(-most // TASK_VALUES)), *KEY)
+
+
 def _largest(values: DataFrame) -> DataFrame:
-    """One row per key and run: the largest value that any batch had for it."""
-    return values.groupBy(*KEY, "run_id").agg(F.max("value").alias("value"))
+    """One row per key and run: the largest value that any batch had for it.
+
+    Runs are ranked in the order in which they are compared next, so the values are sorted once.
+    """
+    rank = F.row_number().over(Window.partitionBy(*KEY, "run_id").orderBy(F.desc("value")))
+    return values.withColumn("_rank", rank).where("_rank = 1").select(*KEY, "run_id", "value")
 
 
 def revisions_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return landing.revisions(_largest(BatchLog(os.path.join(out_dir, "key_runs"), KEY_RUN_SCHEMA).read(spark)))
+    """Revisions over everything logged, found in small tasks and written to a folder of their own beside the logs."""
+    values = BatchLog(os.path.join(out_dir, "key_runs"), KEY_RUN_SCHEMA).read(with_small_tasks(spark))
+    path = os.path.join(out_dir, "revisions", uuid.uuid4().hex)
+    landing.revisions(_largest(_by_key(values, values.count()))).write.parquet(path)
+    return spark.read.schema(REVISION_SCHEMA).parquet(path)
 
 
 # -- warehouse load per completed run ------------------------------------------------

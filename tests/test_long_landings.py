@@ -54,6 +54,24 @@ def test_streamed_revisions_need_no_state(spark, tmp_path):
     assert not [d for d, _, _ in os.walk(out) if os.path.basename(d) == "state"]
 
 
+def test_revisions_deal_a_longer_log_to_more_tasks_and_sort_it_once(spark, monkeypatch):
+    monkeypatch.setattr(stream_landing, "TASK_VALUES", 3)
+    rows = [(1, "A", 2020, 1, "5"), (1, "A", 2020, 2, None), (1, "A", 2020, 2, "7"), (1, "A", 2020, 2, "7"), (1, "A", 2020, 3, None),
+            (1, None, None, 1, None), (1, None, None, 2, "4"), (1, "B", 2020, None, "1"), (1, "B", 2020, 2, "2")]
+    values = spark.createDataFrame(rows, "variable_id INT, unit_id STRING, year SHORT, run_id INT, value STRING").withColumn(
+        "value", F.col("value").cast("decimal(38,2)"))
+    dealt = stream_landing._by_key(values, len(rows))
+    assert dealt.rdd.getNumPartitions() == 3
+    assert dealt.where("unit_id = 'A'").select(F.spark_partition_id()).distinct().count() == 1
+    largest = stream_landing._largest(dealt)
+    assert spark_rows(largest) == spark_rows(values.groupBy(*landing.KEY, "run_id").agg(F.max("value").alias("value")))
+    revised = landing.revisions(largest)
+    plan = revised._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("- Sort ") == 1
+    assert spark_rows(revised.select("unit_id", "prev_run_id", "run_id", F.col("value").cast("int"))) == [
+        ("A", 1, 2, 7), ("A", 2, 3, None), (None, 1, 2, 4)]
+
+
 def test_dedup_deals_rows_to_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(session, "SMALL_TASKS", session.SMALL_TASKS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     before = spark.conf.getAll
