@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rocznik.llm.ngram_scoring import END, LogCountFilter, _bit_places, _token_levels, score_texts
+from rocznik.llm.ngram_scoring import END, LogCountFilter, _bit_places, _token_levels, ngram_counts, score_texts
 
 
 def test_unknown_words_leave_the_whole_chance_to_single_words(spark):
@@ -41,3 +41,11 @@ def test_levels_end_at_the_first_that_is_missing():
     packed = np.packbits(bits, axis=1, bitorder="little")
     assert LogCountFilter(packed, 0, 4).levels(keys).tolist() == [0, 1, 3, 0, 1, 2, 1, 0]
     assert LogCountFilter(packed[1:3], 1, 4).levels(keys).tolist() == [0, 1, 3, 0, 1, 0, 0, 0]
+
+
+def test_ngrams_are_grouped_after_their_shuffle_only(spark):
+    docs = spark.createDataFrame([("a b a b",), (None,), ("",)], "text STRING")
+    counts = ngram_counts(docs)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "HashAggregate" not in plan.split("Exchange ")[1]
+    assert sorted((r.pair, r.n) for r in counts.collect()) == [(False, 2), (False, 2), (False, 3), (True, 1), (True, 1), (True, 1), (True, 2), (True, 2)]
