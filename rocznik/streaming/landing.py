stream_value_revisions: never use fewer tasks than the session's partitions

Symptom: on short logs, comparing runs in tasks of 250,000 values made fewer and larger tasks than before.
Evidence: a log of 0.9 million values went to 4 tasks, where the session asks for 12.
Fix: take the session's number of shuffle partitions as the least number of tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2149 -> 1780 s, shuffle 8.26 -> 6.82 GB, spill 1.14 -> 0.00 GB, read 2.20 -> 2.31 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 973 -> 235 MB; at 6 GB of input CPU 10066 -> 8490 s, shuffle 49.29 -> 42.44 GB, spill 8.73 -> 0.00 GB, read 19.28 -> 19.95 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 1498 -> 1592 s, shuffle 7.19 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.12 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -188,9 +188,11 @@ def _by_key(values: DataFrame, most: int) -> DataFrame:
     """Logged values, ``most`` at most, with all those of a key in one task.
 
     What compares the values of a key afterwards needs no further shuffle.  A
-    key has one value for each run and batch, so no key fills a task.
+    key has one value for each run and batch, so no key fills a task.  There are
+    never fewer tasks than the session's shuffle partitions.
     """
-    return values.repartition(max(1, -(-most // TASK_VALUES)), *KEY)
+    least = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return values.repartition(max(least, -(-most // TASK_VALUES)), *KEY)
 
 
 def _largest(values: DataFrame) -> DataFrame:

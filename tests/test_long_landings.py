@@ -60,8 +60,10 @@ def test_revisions_deal_a_longer_log_to_more_tasks_and_sort_it_once(spark, monke
             (1, None, None, 1, None), (1, None, None, 2, "4"), (1, "B", 2020, None, "1"), (1, "B", 2020, 2, "2")]
     values = spark.createDataFrame(rows, "variable_id INT, unit_id STRING, year SHORT, run_id INT, value STRING").withColumn(
         "value", F.col("value").cast("decimal(38,2)"))
-    dealt = stream_landing._by_key(values, len(rows))
-    assert dealt.rdd.getNumPartitions() == 3
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stream_landing._by_key(values, len(rows)).rdd.getNumPartitions() == least
+    dealt = stream_landing._by_key(values, 3 * (least + 5))
+    assert dealt.rdd.getNumPartitions() == least + 5
     assert dealt.where("unit_id = 'A'").select(F.spark_partition_id()).distinct().count() == 1
     largest = stream_landing._largest(dealt)
     assert spark_rows(largest) == spark_rows(values.groupBy(*landing.KEY, "run_id").agg(F.max("value").alias("value")))
